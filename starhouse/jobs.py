@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.plans import orders as O
+from starhouse.plans import prices as P
 from starhouse.plans import sales as S
+from starhouse.plans import scrapes as C
 from starhouse.plans import warehouse as W
 from starhouse.session import warehouse_dir
 from starhouse.sources.raw import Inputs
@@ -117,3 +120,239 @@ def sales_missing_book(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs.read(spark, source_dir)
     fact = W.build_fact_rebuy_sales(i.lines, i.scrapes, i.headers)
     return S.sales_missing_book(fact, W.build_dim_book(i.scrapes))
+
+
+def normalized_title_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact with titles matched after Unicode, blank and case normalisation."""
+    i = Inputs.read(spark, source_dir)
+    return W.build_normalized_title_sales(i.lines, i.scrapes, i.headers)
+
+
+# ------------------------------------------------------------------ price history
+
+
+def _obs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.observations(Inputs.read(spark, source_dir).scrapes)
+
+
+def latest_price_per_book(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each book's latest observation and latest buy-back offer."""
+    return P.latest_price_per_book(_obs(spark, source_dir))
+
+
+def daily_price_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily ask and bid statistics per book."""
+    return P.daily_price_stats(_obs(spark, source_dir))
+
+
+def top_spread_books(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty books with the largest spread ever observed."""
+    return P.top_spread_books(_obs(spark, source_dir))
+
+
+def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a book's ask between consecutive observations."""
+    return P.price_change_events(_obs(spark, source_dir))
+
+
+def book_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each book's ask (type-2 history)."""
+    return P.book_price_history(_obs(spark, source_dir))
+
+
+def arbitrage_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of consecutive arbitrage observations per book."""
+    return P.arbitrage_windows(_obs(spark, source_dir))
+
+
+def price_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing seven-day offer count and mean bid per book and day."""
+    return P.price_moving_average(_obs(spark, source_dir))
+
+
+def scrape_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps of more than a week between a book's scrapes."""
+    return P.scrape_coverage_gaps(_obs(spark, source_dir))
+
+
+def stale_books(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books not scraped in the last 30 days of the history."""
+    return P.stale_books(_obs(spark, source_dir))
+
+
+def scraper_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scraper runs separated by 30 minutes or more without a scrape."""
+    i = Inputs.read(spark, source_dir)
+    return P.scraper_runs(i.scrapes, P.observations(i.scrapes))
+
+
+def _priced_sales(i: Inputs) -> DataFrame:
+    fact = W.build_fact_rebuy_sales(i.lines, i.scrapes, i.headers)
+    return P.price_at_purchase(fact, P.observations(i.scrapes))
+
+
+def price_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dated sale with the book's latest prices on or before the order day."""
+    return _priced_sales(Inputs.read(spark, source_dir)).drop("order_id")
+
+
+def expected_margin_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buy-back offer at purchase time minus price paid, per order."""
+    return P.expected_margin_per_order(_priced_sales(Inputs.read(spark, source_dir)))
+
+
+def arbitrage_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of a book's arbitrage days followed by a sale within two weeks."""
+    i = Inputs.read(spark, source_dir)
+    return P.arbitrage_conversion(P.observations(i.scrapes), _sales(i))
+
+
+# ------------------------------------------------------------------ scrape reports
+
+
+def hourly_scrape_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrapes and books per ISO weekday and hour."""
+    return C.hourly_scrape_volume(Inputs.read(spark, source_dir).scrapes)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-landing scrapes per scrape date."""
+    return C.late_arrival_report(Inputs.read(spark, source_dir).scrapes)
+
+
+def daily_arbitrage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily scrapes, offers and arbitrage flags, copied and recomputed."""
+    return C.daily_arbitrage_summary(W.build_fact_scraped_books(Inputs.read(spark, source_dir).scrapes))
+
+
+def arbitrage_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of flagged scrapes per category and year."""
+    s = Inputs.read(spark, source_dir).scrapes
+    return C.arbitrage_rate_by_category(W.build_fact_scraped_books(s), W.build_dim_book(s))
+
+
+def category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrapes and books over every level of the category path."""
+    return C.category_rollup(Inputs.read(spark, source_dir).scrapes)
+
+
+def spread_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputed spreads in one-euro buckets per year."""
+    return C.spread_histogram(Inputs.read(spark, source_dir).scrapes)
+
+
+def spread_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offers whose copied spread disagrees with the two prices."""
+    return C.spread_mismatch(Inputs.read(spark, source_dir).scrapes)
+
+
+def book_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books whose attributes vary between scrapes."""
+    return C.book_attribute_conflicts(Inputs.read(spark, source_dir).scrapes)
+
+
+def scrape_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrape instants shared by several rows, and books lost to the time key."""
+    return C.scrape_key_collisions(Inputs.read(spark, source_dir).scrapes)
+
+
+def publication_year_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books whose shops report different publication years."""
+    return C.publication_year_mismatch(Inputs.read(spark, source_dir).scrapes)
+
+
+def flag_arbitrage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputed spread and arbitrage flag beside the scraper's copies."""
+    return C.flag_arbitrage(W.build_fact_scraped_books(Inputs.read(spark, source_dir).scrapes))
+
+
+def scrape_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price observations with book and calendar attributes."""
+    s = Inputs.read(spark, source_dir).scrapes
+    return C.scrape_star_view(W.build_fact_scraped_books(s), W.build_dim_book(s))
+
+
+def distinct_time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The time dimension with each timestamp once."""
+    i = Inputs.read(spark, source_dir)
+    return C.distinct_time_dimension(W.build_dim_time(i.scrapes, i.headers))
+
+
+def frequent_scraped_books(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Books holding at least one percent of all scrape rows."""
+    return C.frequent_scraped_books(Inputs.read(spark, source_dir).scrapes)
+
+
+def approx_distinct_books_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct books scraped per day."""
+    return C.approx_distinct_books_per_day(Inputs.read(spark, source_dir).scrapes)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the ask per category."""
+    return C.approx_price_quantiles_by_category(Inputs.read(spark, source_dir).scrapes)
+
+
+def stratified_scrape_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of scrape rows per book condition."""
+    return C.stratified_scrape_sample(Inputs.read(spark, source_dir).scrapes)
+
+
+# ------------------------------------------------------------------ order reports
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order numbers of lines without a header."""
+    i = Inputs.read(spark, source_dir)
+    return O.orphan_order_lines(i.lines, i.headers)
+
+
+def unmatched_order_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered titles matching no scraped title exactly."""
+    i = Inputs.read(spark, source_dir)
+    return O.unmatched_order_titles(i.lines, i.scrapes)
+
+
+def ambiguous_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles shared by several EANs, with their ordered lines."""
+    i = Inputs.read(spark, source_dir)
+    return O.ambiguous_titles(i.scrapes, i.lines)
+
+
+def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose exported total disagrees with lines, shipping and voucher."""
+    i = Inputs.read(spark, source_dir)
+    return O.order_total_mismatch(i.lines, i.headers)
+
+
+def top_selling_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most-ordered titles."""
+    return O.top_selling_titles(Inputs.read(spark, source_dir).lines)
+
+
+def voucher_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Use, discount and order value per voucher code."""
+    i = Inputs.read(spark, source_dir)
+    return O.voucher_usage(i.headers, i.lines)
+
+
+def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, dates, lines and value per customer."""
+    i = Inputs.read(spark, source_dir)
+    return O.customer_order_stats(i.headers, i.lines)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly customer cohorts and their repeat ordering."""
+    return O.customer_cohort_retention(Inputs.read(spark, source_dir).headers)
+
+
+def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, share, lines and value per order status."""
+    i = Inputs.read(spark, source_dir)
+    return O.order_status_summary(i.headers, i.lines)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and estimated distinct customers per month."""
+    return O.approx_distinct_customers_by_month(Inputs.read(spark, source_dir).headers)

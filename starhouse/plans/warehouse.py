@@ -219,3 +219,19 @@ def build_fact_rebuy_sales(lines: DataFrame, scrapes: DataFrame, headers: DataFr
     """
     rows = sales_rows(lines, scrapes, headers)
     return FACT_REBUY_SALES.conform(add_dense_id(rows, SALES_ORDER, "sales_id"))
+
+
+def build_normalized_title_sales(lines: DataFrame, scrapes: DataFrame, headers: DataFrame) -> DataFrame:
+    """The sales fact with titles matched loosely (NFC, trimmed, case-folded).
+
+    ``book_ean`` holds the normalised EAN.  The title key is computed once per
+    distinct scraped title, not per scrape row.
+    """
+    from starhouse.functions.text import title_key
+
+    scraped_titles = scrapes.select("rebuy_title", V.normalized_ean("rebuy_ean").alias("_ean")).distinct()
+    keys = scraped_titles.select("rebuy_title").distinct().withColumn("_title", title_key("rebuy_title"))
+    pairs = scraped_titles.join(keys, "rebuy_title").select("_title", "_ean").distinct()
+    keyed_lines = lines.withColumn("_title", title_key("Titel"))
+    rows = sales_rows(keyed_lines, scrapes, headers, titles=pairs)
+    return FACT_REBUY_SALES.conform(add_dense_id(rows, SALES_ORDER, "sales_id"))
