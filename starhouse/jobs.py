@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.plans import orders as O
+from starhouse.plans import exports as X
 from starhouse.plans import prices as P
+from starhouse.plans import refresh as R
 from starhouse.plans import sales as S
 from starhouse.plans import scrapes as C
 from starhouse.plans import warehouse as W
-from starhouse.session import warehouse_dir
+from starhouse.session import scratch_dir, warehouse_dir
 from starhouse.sources.raw import Inputs
 from starhouse.sources.tables import replace_table
 
@@ -356,3 +358,56 @@ def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and estimated distinct customers per month."""
     return O.approx_distinct_customers_by_month(Inputs.read(spark, source_dir).headers)
+
+
+# ------------------------------------------------------------------ staging, checks, refresh
+
+
+def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the two order staging tables with the exports as delivered."""
+    i = Inputs.read(spark, source_dir)
+    return R.stage_orders(i.lines, i.headers, f"{warehouse_dir(spark)}/staging")
+
+
+def stage_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the scrape staging table with the typed scrape history."""
+    return R.stage_scrapes(Inputs.read(spark, source_dir).scrapes, f"{warehouse_dir(spark)}/staging")
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the input values feeding required warehouse columns."""
+    return R.check_not_null(Inputs.read(spark, source_dir))
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse key values carried by several distinct rows."""
+    return R.check_primary_keys(Inputs.read(spark, source_dir))
+
+
+def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the five warehouse tables; fails naming every empty one."""
+    return R.check_row_counts(R.build_all(Inputs.read(spark, source_dir)))
+
+
+def validate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that would fail the load, written to a quarantine table."""
+    found = R.validate_raw_rows(Inputs.read(spark, source_dir))
+    return replace_table(found, f"{warehouse_dir(spark)}/quarantine", "raw_value_failures")
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage, build, check and atomically publish the whole warehouse."""
+    result = R.full_refresh(spark, Inputs.read(spark, source_dir), f"{warehouse_dir(spark)}/published")
+    return result.report
+
+
+def publish_warehouse_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the five built tables to the reporting location, switching readers at once."""
+    tables = R.build_all(Inputs.read(spark, source_dir))
+    return R.publish_snapshot(spark, tables, f"{warehouse_dir(spark)}/reporting")
+
+
+def export_scrapes_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the scrape history as headed CSV, one folder per scrape date, and read it back."""
+    scrapes = Inputs.read(spark, source_dir).scrapes
+    return X.export_and_read_scrapes(scrapes, scratch_dir(spark, "scrape-export"))
