@@ -36,8 +36,11 @@ from starhouse.schemas import (
 # ------------------------------------------------------------ price observations
 
 
-def typed_scrape_facts(scrapes: DataFrame) -> DataFrame:
-    """Every scrape row converted to the columns of ``fact_scraped_books``, checked."""
+def typed_scrape_facts(scrapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every scrape row converted to the columns of ``fact_scraped_books``, checked.
+
+    ``keep`` names raw columns carried along unchanged after the fact columns.
+    """
     ss = "scraped_books"
     row = scrapes.select(
         V.timestamp_value("timestamp", f"{ss}.timestamp").alias("scraped_timestamp"),
@@ -64,8 +67,10 @@ def typed_scrape_facts(scrapes: DataFrame) -> DataFrame:
         .alias("momox_demand_rating"),
         F.col("rebuy_condition"),
         F.col("rebuy_availability"),
+        *[F.col(k).alias(f"_keep_{k}") for k in keep],
     )
-    return FACT_SCRAPED_BOOKS.conform(row)
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCRAPED_BOOKS.schema.fields]
+    return row.select(*typed, *[F.col(f"_keep_{k}").alias(k) for k in keep])
 
 
 def build_fact_scraped_books(scrapes: DataFrame, key: tuple[str, ...] = FACT_SCRAPED_BOOKS.key) -> DataFrame:
@@ -81,8 +86,8 @@ def build_fact_scraped_books(scrapes: DataFrame, key: tuple[str, ...] = FACT_SCR
 # ------------------------------------------------------------ books
 
 
-def typed_book_rows(scrapes: DataFrame) -> DataFrame:
-    """Every scrape row as a checked ``dim_book`` row plus its scrape time."""
+def typed_book_rows(scrapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every scrape row as a checked ``dim_book`` row plus its scrape time (and ``keep`` columns)."""
     ss = "scraped_books"
     return scrapes.select(
         V.timestamp_value("timestamp", f"{ss}.timestamp").alias("_scraped_at"),
@@ -100,6 +105,7 @@ def typed_book_rows(scrapes: DataFrame) -> DataFrame:
         F.col("rebuy_original_title").alias("original_title"),
         V.measure_value("rebuy_width", f"{ss}.rebuy_width").alias("width"),
         V.measure_value("rebuy_height", f"{ss}.rebuy_height").alias("height"),
+        *[F.col(k) for k in keep],
     )
 
 
