@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.plans import orders as O
+from starhouse.plans import books as B
 from starhouse.plans import exports as X
+from starhouse.plans import models as M
 from starhouse.plans import prices as P
 from starhouse.plans import refresh as R
 from starhouse.plans import sales as S
@@ -411,3 +413,32 @@ def export_scrapes_partitioned(spark: SparkSession, source_dir: str) -> DataFram
     """Export the scrape history as headed CSV, one folder per scrape date, and read it back."""
     scrapes = Inputs.read(spark, source_dir).scrapes
     return X.export_and_read_scrapes(scrapes, scratch_dir(spark, "scrape-export"))
+
+
+# ------------------------------------------------------------------ books and models
+
+
+def title_ean_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of EANs connected through shared exact titles."""
+    return B.title_ean_components(Inputs.read(spark, source_dir).scrapes)
+
+
+def offer_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offer probability learnt on earlier scrapes, scored on later ones."""
+    return M.offer_probability_model(Inputs.read(spark, source_dir).scrapes)
+
+
+def momox_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buy-back offer price learnt on earlier offers, scored on later ones."""
+    return M.momox_price_model(Inputs.read(spark, source_dir).scrapes)
+
+
+def book_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means segments of books for buying rules."""
+    return M.book_segments(Inputs.read(spark, source_dir).scrapes)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly line revenue with a six-month forecast."""
+    i = Inputs.read(spark, source_dir)
+    return M.monthly_revenue_forecast(i.lines, i.headers)
