@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship these helpers with each task by value, so Python workers need not have
 # this package installed.
@@ -24,7 +25,7 @@ def _key(text: str) -> str:
     return unicodedata.normalize("NFC", text).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _title_key(titles: pd.Series) -> pd.Series:
     return titles.map(_key, na_action="ignore")
 

@@ -7,14 +7,16 @@ row per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import values as V
 from starhouse.functions.text import customer_key, title_key
 from starhouse.schemas import DEC, SUM_DEC
 
-ZERO = F.lit(0).cast(SUM_DEC)
+
+def _zero() -> Column:
+    return F.lit(0).cast(SUM_DEC)
 
 
 def _price(lines: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def order_total_mismatch(lines: DataFrame, headers: DataFrame) -> DataFrame:
         V.exported_total("Gesamtpreis").alias("exported"),
     )
     joined = h.join(per_order, "_order", "left").withColumn(
-        "expected", (F.coalesce("_items", ZERO) + F.col("_ship") + F.col("_vouch")).cast(DEC)
+        "expected", (F.coalesce("_items", _zero()) + F.col("_ship") + F.col("_vouch")).cast(DEC)
     )
     return joined.where(F.col("exported") != F.col("expected")).select(
         F.col("_order").alias("order_id"), F.col("exported").cast(DEC), F.col("expected").cast(DEC),
@@ -116,7 +118,7 @@ def voucher_usage(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.groupBy("voucher_code").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.sum("_d").cast(SUM_DEC).alias("discount"),
-        F.coalesce(F.sum("_items"), ZERO).cast(SUM_DEC).alias("items_total"),
+        F.coalesce(F.sum("_items"), _zero()).cast(SUM_DEC).alias("items_total"),
     )
 
 
@@ -132,7 +134,7 @@ def customer_order_stats(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.min("_date").alias("first_order"),
         F.max("_date").alias("last_order"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
-        F.coalesce(F.sum("_items"), ZERO).cast(SUM_DEC).alias("items_total"),
+        F.coalesce(F.sum("_items"), _zero()).cast(SUM_DEC).alias("items_total"),
     )
 
 
@@ -162,7 +164,7 @@ def order_status_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
     agg = joined.groupBy("status").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("lines"),
-        F.coalesce(F.sum("_items"), ZERO).cast(SUM_DEC).alias("items_total"),
+        F.coalesce(F.sum("_items"), _zero()).cast(SUM_DEC).alias("items_total"),
     )
     total = headers.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
     with_total = agg.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
