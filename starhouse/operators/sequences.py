@@ -4,11 +4,11 @@
 rows of one key into one task; with a hot key (one book holding a third of
 all scrapes) that task does a third of the work.  These operators split the
 sequence of a key by a bucket column that rises with the order (typically
-the calendar date of the time) and work on two levels:
+the hour of the time) and work on two levels:
 
 * inside a (key, bucket) partition, an ordinary window;
 * across buckets, a window over one summary row per (key, bucket) -- at most
-  one row per key and day -- whose edge rows are joined back.
+  one row per key and bucket -- whose edge rows are joined back.
 
 Windows inside a (key, bucket) and the per-bucket summaries are computed with
 partial aggregation, so no task ever sees more than one bucket of one key.
@@ -41,7 +41,7 @@ def neighbour_in_sequence(
     """Add struct ``alias`` holding ``carry`` of the previous (or next) row of the key.
 
     The struct is NULL for the first (or last) row of a key.  ``bucket`` must be
-    non-decreasing along ``order`` (for example the date of the leading time).
+    non-decreasing along ``order`` (for example the hour of the leading time).
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")

@@ -7,7 +7,7 @@ Within a book, observations are ordered by time, then ask, then bid, NULLs
 last -- a total order, because the tuples are distinct.
 
 Per-book sequence logic (previous observation, run numbering) goes through
-``starhouse.operators.sequences``, which splits each book's history by day;
+``starhouse.operators.sequences``, which splits each book's history by hour;
 a book that holds a large share of all scrapes therefore never lands whole in
 one task.  Lookups at purchase time go through the day-level as-of operator.
 """
@@ -22,6 +22,7 @@ from starhouse.operators.asof import latest_up_to_day
 from starhouse.operators.dedup import nulls_last_fields
 from starhouse.operators.sequences import neighbour_in_sequence, running_total
 from starhouse.schemas import DEC, SUM_DEC
+from starhouse.session import checkpoint_dir
 
 ORDER = ("time", "ask", "bid")
 # Spread (bid - ask) at or above which an observation is an arbitrage opportunity.
@@ -39,6 +40,28 @@ def observations(scrapes: DataFrame) -> DataFrame:
     return obs.withColumn("day", F.to_date("time"))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Sequence jobs read their observations in several branches (rows, per-day
+    edges, per-day sums); materialising them once replaces repeated scans and
+    de-duplications of the scrape history with reads of the compact result.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def with_hour(df: DataFrame) -> DataFrame:
+    """Add ``hour``, the sequence bucket: the observation time truncated to the hour.
+
+    Sequence operators split a book's history by this bucket.  One (book,
+    hour) holds at most an hour of one book's scrapes, and the cross-bucket
+    step holds at most one row per book and hour of history, whatever the
+    data volume.
+    """
+    return df.withColumn("hour", F.date_trunc("hour", "time").cast("timestamp_ntz"))
+
+
 def spread(bid: str = "bid", ask: str = "ask") -> Column:
     return (F.col(bid) - F.col(ask)).cast(DEC)
 
@@ -113,8 +136,8 @@ def top_spread_books(obs: DataFrame, k: int = 20) -> DataFrame:
 
 def price_change_events(obs: DataFrame) -> DataFrame:
     """Every change of a book's ask between consecutive observations with an ask."""
-    asks = obs.where(F.col("ask").isNotNull())
-    seq = neighbour_in_sequence(asks, ["book"], "day", ORDER, ["ask"], "_prev")
+    asks = materialized(with_hour(obs.where(F.col("ask").isNotNull())))
+    seq = neighbour_in_sequence(asks, ["book"], "hour", ORDER, ["ask"], "_prev")
     changed = seq.where(F.col("_prev").isNotNull() & (F.col("_prev.ask") != F.col("ask")))
     return changed.select(
         F.col("book").alias("book_ean"), F.col("time").alias("changed_at"),
@@ -124,15 +147,15 @@ def price_change_events(obs: DataFrame) -> DataFrame:
 
 def book_price_history(obs: DataFrame) -> DataFrame:
     """Type-2 history of the ask: one validity interval per run of equal asks."""
-    asks = obs.where(F.col("ask").isNotNull())
-    seq = neighbour_in_sequence(asks, ["book"], "day", ORDER, ["ask"], "_prev")
-    seq = neighbour_in_sequence(seq, ["book"], "day", ORDER, ["time", "ask"], "_next", direction="next")
+    asks = materialized(with_hour(obs.where(F.col("ask").isNotNull())))
+    seq = neighbour_in_sequence(asks, ["book"], "hour", ORDER, ["ask"], "_prev")
+    seq = neighbour_in_sequence(seq, ["book"], "hour", ORDER, ["time", "ask"], "_next", direction="next")
     seq = seq.withColumn(
         "_starts", F.when(F.col("_prev").isNull() | (F.col("_prev.ask") != F.col("ask")), 1).otherwise(0)
     ).withColumn(
         "_ends_at", F.when(F.col("_next").isNotNull() & (F.col("_next.ask") != F.col("ask")), F.col("_next.time"))
     )
-    numbered = running_total(seq, ["book"], "day", ORDER, "_starts", "_run")
+    numbered = running_total(seq, ["book"], "hour", ORDER, "_starts", "_run")
     runs = numbered.groupBy("book", "_run").agg(
         F.min("ask").alias("ask"),
         F.min("time").alias("valid_from"),
@@ -147,13 +170,13 @@ def book_price_history(obs: DataFrame) -> DataFrame:
 
 def arbitrage_windows(obs: DataFrame) -> DataFrame:
     """Maximal runs of consecutive flagged observations per book."""
-    flagged = obs.withColumn("_flag", is_flagged().cast("int"))
-    seq = neighbour_in_sequence(flagged, ["book"], "day", ORDER, ["_flag"], "_prev")
+    flagged = materialized(with_hour(obs.withColumn("_flag", is_flagged().cast("int"))))
+    seq = neighbour_in_sequence(flagged, ["book"], "hour", ORDER, ["_flag"], "_prev")
     seq = seq.withColumn(
         "_starts",
         F.when((F.col("_flag") == 1) & (F.col("_prev").isNull() | (F.col("_prev._flag") == 0)), 1).otherwise(0),
     )
-    numbered = running_total(seq, ["book"], "day", ORDER, "_starts", "_window")
+    numbered = running_total(seq, ["book"], "hour", ORDER, "_starts", "_window")
     runs = numbered.where(F.col("_flag") == 1).groupBy("book", "_window").agg(
         F.min("time").alias("window_start"),
         F.max("time").alias("window_end"),
@@ -186,8 +209,8 @@ def price_moving_average(obs: DataFrame, days: int = 7) -> DataFrame:
 
 def scrape_coverage_gaps(obs: DataFrame, min_days: int = 7) -> DataFrame:
     """Consecutive distinct scrape times of a book more than ``min_days`` apart."""
-    times = obs.select("book", "time", "day").distinct()
-    seq = neighbour_in_sequence(times, ["book"], "day", ["time"], ["time"], "_prev")
+    times = materialized(with_hour(obs.select("book", "time").distinct()))
+    seq = neighbour_in_sequence(times, ["book"], "hour", ["time"], ["time"], "_prev")
     gap = (epoch_micros("time") - epoch_micros("_prev.time"))
     found = seq.where(F.col("_prev").isNotNull() & (gap > F.lit(min_days * 86_400_000_000)))
     return found.select(
@@ -214,8 +237,8 @@ def scraper_runs(scrapes: DataFrame, obs: DataFrame, gap_minutes: int = 30) -> D
     Run numbering is a running count over the distinct times, split by day;
     rows and books are pre-aggregated per time before joining to their run.
     """
-    times = obs.select("time", "day").distinct()
-    seq = neighbour_in_sequence(times, [], "day", ["time"], ["time"], "_prev")
+    times = materialized(with_hour(obs.select("time").distinct()))
+    seq = neighbour_in_sequence(times, [], "hour", ["time"], ["time"], "_prev")
     seq = seq.withColumn(
         "_starts",
         F.when(
@@ -224,7 +247,7 @@ def scraper_runs(scrapes: DataFrame, obs: DataFrame, gap_minutes: int = 30) -> D
             1,
         ).otherwise(0),
     )
-    runs = running_total(seq, [], "day", ["time"], "_starts", "run_no").select("time", "run_no")
+    runs = running_total(seq, [], "hour", ["time"], "_starts", "run_no").select("time", "run_no")
     typed = scrapes.select(
         V.timestamp_value("timestamp", "scraped_books.timestamp").alias("time"),
         V.normalized_ean("rebuy_ean").alias("book"),
