@@ -79,6 +79,11 @@ def comma_decimal(c: ColumnOrName) -> Column:
     return F.replace(_c(c), F.lit(","), F.lit("."))
 
 
+def map_columns(mapping: dict[str, str]) -> list[Column]:
+    """Projection that renames source columns (``{source: target}``), in mapping order."""
+    return [F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]
+
+
 # ---------------------------------------------------------------- numbers
 
 

@@ -45,6 +45,36 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def insert_select(df: DataFrame, spec: TableSpec, root: str) -> str:
+    """Append ``df`` to the table of ``spec`` under ``root``, selecting and casting
+    its columns by name in spec order (a positional insert would silently
+    mis-assign columns listed in another order).  A catalog table of the same
+    name is refreshed so its readers see the new files."""
+    path = write_table(spec.conform(df), root, spec.name, mode="append")
+    spark = df.sparkSession
+    if spark.catalog.tableExists(spec.name):
+        spark.catalog.refreshTable(spec.name)
+    return path
+
+
+def bulk_load_csv(spark: SparkSession, path: str, spec: TableSpec, root: str) -> DataFrame:
+    """Append comma-delimited files with one header line to a typed table, by position.
+
+    Columns are typed by the spec as they are read; a malformed line or a value
+    that does not fit its type fails the write job, and a failed job commits no
+    files, so the table keeps its previous rows.  Returns the table after the load.
+    """
+    rows = (
+        spark.read.schema(spec.schema)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    insert_select(rows, spec, root)
+    return read_spec_table(spark, root, spec)
+
+
 def read_spec_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """Read a warehouse table, typed by its spec."""
     return spark.read.schema(spec.schema).parquet(table_path(root, spec.name))
@@ -65,6 +95,16 @@ def drop_tables(spark: SparkSession, specs: Iterable[TableSpec]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {spec.name}")
 
 
+def reset_warehouse(spark: SparkSession, specs: Iterable[TableSpec], root: str) -> DataFrame:
+    """Drop the catalog tables of ``specs`` and create them again, empty and typed,
+    with their data under ``root``; return the resulting column listing."""
+    drop_tables(spark, specs)
+    for spec in specs:
+        spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(table_path(root, spec.name))
+    create_tables(spark, specs, root)
+    return catalog_listing(spark, specs)
+
+
 def catalog_listing(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
     """(table_name, column_name, data_type, position) of the given catalog tables."""
     rows = []

@@ -135,3 +135,60 @@ def test_order_landing_fails_whole_load_on_missing_values(spark, scratch: Path):
     with pytest.raises(R.CheckFailed):
         R.load_order_landing(spark, target, headers)
     assert sorted(r.order_id for r in R.read_order_landing(spark, target).collect()) == ["ORD1", "ORD2"]
+
+
+def test_reset_warehouse_leaves_empty_typed_tables(spark, scratch: Path):
+    from starhouse.schemas import FACT_REBUY_SALES, WAREHOUSE_TABLES
+    from starhouse.sources.tables import insert_select, read_spec_table, reset_warehouse
+
+    root = str(scratch / "wh")
+    lines, headers, scrapes = golden.frames(spark)
+    reset_warehouse(spark, WAREHOUSE_TABLES, root)
+    insert_select(W.build_fact_rebuy_sales(lines, scrapes, headers), FACT_REBUY_SALES, root)
+    assert spark.table("fact_rebuy_sales").count() == 5
+    listing = reset_warehouse(spark, WAREHOUSE_TABLES, root)
+    assert {r.table_name for r in listing.collect()} == {t.name for t in WAREHOUSE_TABLES}
+    types = {(r.table_name, r.column_name): r.data_type for r in listing.collect()}
+    assert types[("fact_rebuy_sales", "sales_id")] == "bigint"
+    assert types[("dim_time", "timestamp")] == "timestamp_ntz"
+    assert types[("dim_book", "width")] == "decimal(18,6)"
+    assert read_spec_table(spark, root, FACT_REBUY_SALES).count() == 0
+
+
+def test_insert_select_matches_columns_by_name(spark, scratch: Path):
+    from starhouse.schemas import DIM_ORDER
+    from starhouse.sources.tables import insert_select, read_spec_table
+
+    reordered = spark.createDataFrame([("x@example.com", "Offen", "ORD7", 2, None)],
+                                      "email string, status string, order_id string, number_of_packages int, "
+                                      "voucher_code string")
+    insert_select(reordered, DIM_ORDER, str(scratch))
+    assert [tuple(r) for r in read_spec_table(spark, str(scratch), DIM_ORDER).collect()] == [
+        ("ORD7", "Offen", 2, None, "x@example.com")
+    ]
+
+
+def test_bulk_load_is_positional_and_all_or_nothing(spark, scratch: Path):
+    from starhouse.schemas import ORDER_OVERVIEWS
+    from starhouse.sources.tables import bulk_load_csv
+
+    good = scratch / "good.csv"
+    good.write_text("a,b,c,d,e,f,g,h\n1,0000000001,2021-01-03 00:00:00,SPAR5,\"-5,00 €\",\"10,49 €\",\"3,99 €\",a@x\n",
+                    encoding="utf-8")
+    bad = scratch / "bad.csv"
+    bad.write_text("a,b,c,d,e,f,g,h\nzwei,0000000002,2021-01-04 00:00:00,,,,,b@x\n", encoding="utf-8")
+    root = str(scratch / "landing")
+    assert bulk_load_csv(spark, str(good), ORDER_OVERVIEWS, root).count() == 1
+    with pytest.raises(Exception):
+        bulk_load_csv(spark, str(bad), ORDER_OVERVIEWS, root)
+    rows = bulk_load_csv(spark, str(good), ORDER_OVERVIEWS, root).collect()
+    assert [(r.packages, r.order_id, r.voucher_price) for r in rows] == [(1, "0000000001", "-5,00 €")] * 2
+
+
+def test_map_columns_renames_in_order(spark):
+    from starhouse.functions.values import map_columns
+
+    headers = spark.createDataFrame(golden.HEADERS, golden.HEADER_SCHEMA)
+    out = headers.select(*map_columns({"Auftragsnummer": "order_id", "Erstellt_am": "created"}))
+    assert out.columns == ["order_id", "created"]
+    assert out.first()["created"] == "03-01-2021"
