@@ -1,4 +1,4 @@
-"""Continuous loading of the shop's daily order exports.
+"""Continuous loading of the shop's order exports.
 
 Header exports arrive as ``<header_landing>/<period>/*.csv`` and the line
 exports of the same period as ``<line_landing>/<period>/*.csv``.  The header
@@ -10,19 +10,22 @@ files per trigger) and
   there (a number repeated inside one batch fails, as in the full build);
 * links the lines of those orders to books by exact title and to their
   header, exactly as the full sales build does, and appends the rows the fact
-  does not hold yet, numbering them after the current largest ``sales_id``.
+  does not hold yet, numbering them after the largest ``sales_id`` so far.
 
 Ids therefore grow with arrival instead of following one global sort order,
 and lines whose order never gets a header are not loaded by the stream (a
 full refresh still includes them).  Both appends skip what is already there,
-so a micro-batch replayed after a stop adds nothing.
+so a micro-batch replayed after a stop adds nothing.  The fact is stored by
+export period, so a batch compares against its own periods only, and the
+next id comes from a small log of the largest id written per batch rather
+than from a scan of the whole fact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starhouse.operators.keys import add_dense_id
 from starhouse.plans import warehouse as W
@@ -31,10 +34,12 @@ from starhouse.sources.files import MISSING_TOKENS, read_csv_table
 from starhouse.streaming.landing import read_or_empty, run_available
 
 HEADER_SCHEMA = StructType([StructField(c, StringType()) for c in ORDER_HEADER_COLUMNS])
+_FACT_BY_PERIOD = StructType(FACT_REBUY_SALES.schema.fields + [StructField("period", StringType())])
+_ID_MARKS = StructType([StructField("last_id", LongType()), StructField("batch_id", LongType())])
 
 
 def header_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Header export files as a stream of text rows, oldest files first."""
+    """Header export files as a stream of text rows with their file path, oldest files first."""
     return (
         spark.readStream.schema(HEADER_SCHEMA)
         .option("header", "true")
@@ -49,10 +54,13 @@ def header_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
     )
 
 
-def _tokens_to_null(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[F.when(F.col(c).isin(list(MISSING_TOKENS)), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-          for c in df.columns]
+def _headers_with_period(batch: DataFrame) -> DataFrame:
+    """Header rows with missing-value tokens as NULL, plus ``period``: the folder of their file."""
+    tokens = list(MISSING_TOKENS)
+    return batch.select(
+        *[F.when(F.col(c).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+          for c in ORDER_HEADER_COLUMNS],
+        F.element_at(F.split(F.col("_file"), "/"), -2).alias("period"),
     )
 
 
@@ -71,32 +79,45 @@ def stream_order_load(
     Returns the sales fact.
     """
     titles = W.title_to_ean(scrapes)
+    marks_path = f"{fact_path.rstrip('/')}_ids"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        periods = sorted({r["_file"].rstrip("/").split("/")[-2] for r in batch.select("_file").distinct().collect()})
+        headers = _headers_with_period(batch).persist()
+        periods = sorted(r["period"] for r in headers.select("period").distinct().collect())
         if not periods:
+            headers.unpersist()
             return
-        headers = _tokens_to_null(batch.drop("_file")).persist()
-        orders = W.build_dim_order(headers)
+        orders = W.build_dim_order(headers.drop("period"))
         known = read_or_empty(spark, dim_order_path, DIM_ORDER.schema).select("order_id")
         orders.join(known, "order_id", "left_anti").write.mode("append").parquet(dim_order_path)
 
         base = line_landing.rstrip("/")
         lines = read_csv_table(spark, [f"{base}/{p}" for p in periods], ORDER_LINE_COLUMNS)
-        rows = W.sales_rows(lines, scrapes, headers, titles=titles)
-        fact = read_or_empty(spark, fact_path, FACT_REBUY_SALES.schema)
-        held = fact.select(*[F.col(c).alias(f"_h_{c}") for c in W.SALES_ORDER])
+        rows = W.sales_rows(lines, scrapes, headers.drop("period"), titles=titles)
+        held = (
+            read_or_empty(spark, fact_path, _FACT_BY_PERIOD)
+            .where(F.col("period").isin(periods))
+            .select(*[F.col(c).alias(f"_h_{c}") for c in W.SALES_ORDER])
+        )
         same = None
         for c in W.SALES_ORDER:
             cond = rows[c].eqNullSafe(held[f"_h_{c}"])
             same = cond if same is None else same & cond
         new_rows = rows.join(held, same, "left_anti")
-        start = fact.agg(F.coalesce(F.max("sales_id"), F.lit(0)).alias("_start"))
+
+        start = read_or_empty(spark, marks_path, _ID_MARKS).agg(
+            F.coalesce(F.max("last_id"), F.lit(0)).alias("_start")
+        )
         numbered = add_dense_id(new_rows, W.SALES_ORDER, "_n").withColumn("_one", F.lit(1))
         numbered = numbered.join(F.broadcast(start.withColumn("_one", F.lit(1))), "_one")
-        appended = numbered.withColumn("sales_id", F.col("_start") + F.col("_n"))
-        FACT_REBUY_SALES.conform(appended).write.mode("append").parquet(fact_path)
+        with_ids = numbered.withColumn("sales_id", (F.col("_start") + F.col("_n")).cast("long"))
+        period_of = headers.select(F.col("Auftragsnummer").alias("order_id"), "period").distinct()
+        out = FACT_REBUY_SALES.conform(with_ids).join(period_of, "order_id", "left").checkpoint(eager=True)
+        out.write.mode("append").partitionBy("period").parquet(fact_path)
+        out.agg(F.max("sales_id").alias("last_id")).where(F.col("last_id").isNotNull()).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        ).write.mode("append").parquet(marks_path)
         headers.unpersist()
 
     run_available(header_stream(spark, header_landing), apply, checkpoint, max_batches)
-    return read_or_empty(spark, fact_path, FACT_REBUY_SALES.schema)
+    return read_or_empty(spark, fact_path, _FACT_BY_PERIOD).select(*FACT_REBUY_SALES.columns)
