@@ -205,6 +205,11 @@ def expected_margin_per_order(spark: SparkSession, source_dir: str) -> DataFrame
     return P.expected_margin_per_order(_priced_sales(Inputs.read(spark, source_dir)))
 
 
+def arbitrage_margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected resale margin of purchases per month: offer at purchase time minus price paid."""
+    return P.arbitrage_margin_by_month(_priced_sales(Inputs.read(spark, source_dir)))
+
+
 def arbitrage_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of a book's arbitrage days followed by a sale within two weeks."""
     i = Inputs.read(spark, source_dir)

@@ -315,3 +315,23 @@ def arbitrage_conversion(obs: DataFrame, sales: DataFrame, horizon_days: int = 1
         F.col("book").alias("book_ean"), "flagged_days", "converted_days",
         (F.col("converted_days") / F.col("flagged_days")).cast("double").alias("conversion"),
     )
+
+
+def arbitrage_margin_by_month(priced_sales: DataFrame) -> DataFrame:
+    """Per calendar month of the order: sales with and without a buy-back offer at
+    purchase time, price paid and offered for the priced ones, and the margin.
+
+    Rows come from ``price_at_purchase`` (dated sales of known books), so a
+    title with several EANs contributes one row per EAN, as in the sales fact.
+    """
+    has_bid = F.col("bid").isNotNull()
+    zero = F.lit(0).cast(SUM_DEC)
+    agg = priced_sales.groupBy(
+        F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month")
+    ).agg(
+        F.count_if(has_bid).cast("long").alias("priced_rows"),
+        F.count_if(~has_bid).cast("long").alias("unpriced_rows"),
+        F.coalesce(F.sum(F.when(has_bid, F.col("sales_price"))), zero).cast(SUM_DEC).alias("paid"),
+        F.coalesce(F.sum("bid"), zero).cast(SUM_DEC).alias("offered"),
+    )
+    return agg.withColumn("margin", (F.col("offered") - F.col("paid")).cast(SUM_DEC))
