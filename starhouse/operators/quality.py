@@ -75,7 +75,7 @@ def enforce(
 ) -> None:
     """Raise ``CheckFailed`` listing the report rows where ``failing`` holds.
 
-    Only the message is built on the driver, from at most ``max_listed`` rows.
+    Only the message is built on the Spark driver, from at most ``max_listed`` rows.
     """
     cols = list(describe)
     bad = report.where(failing).select(*cols).limit(max_listed).collect()

@@ -192,7 +192,7 @@ def validate_raw_rows(i: Inputs) -> DataFrame:
     def measure(c: str, n: int) -> Column:
         return _not_null_nor_converted(c, V.comma_decimal(V.drop_last_chars(c, n)).try_cast(DEC))
 
-    scrape_checks = [
+    scrape_rules = [
         _bad("timestamp", V.try_timestamp("timestamp").isNull()),
         _bad("rebuy_ean", F.col("rebuy_ean").isNull()),
         _bad("rebuy_title", F.col("rebuy_title").isNull()),
@@ -210,11 +210,11 @@ def validate_raw_rows(i: Inputs) -> DataFrame:
         _bad("spread", dec_or_empty("spread")),
         _bad("abitrage", V.try_integer("abitrage").isNull()),
     ]
-    line_checks = [
+    line_rules = [
         _bad("Auftragsnummer", F.col("Auftragsnummer").isNull()),
         _bad("Preis", _not_null_nor_converted("Preis", V.try_decimal("Preis"))),
     ]
-    header_checks = [
+    header_rules = [
         _bad("Auftragsnummer", F.col("Auftragsnummer").isNull()),
         _bad("Erstellt_am", V.try_day_first_date("Erstellt_am").isNull()),
         _bad("Anzahl_Pakete", _not_null_nor_converted("Anzahl_Pakete", V.try_integer("Anzahl_Pakete"))),
@@ -229,9 +229,9 @@ def validate_raw_rows(i: Inputs) -> DataFrame:
         )
 
     return (
-        findings("scraped_books", i.scrapes, scrape_checks)
-        .unionByName(findings("ordered_books", i.lines, line_checks))
-        .unionByName(findings("order_overview", i.headers, header_checks))
+        findings("scraped_books", i.scrapes, scrape_rules)
+        .unionByName(findings("ordered_books", i.lines, line_rules))
+        .unionByName(findings("order_overview", i.headers, header_rules))
     )
 
 
