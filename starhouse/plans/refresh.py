@@ -19,7 +19,13 @@ from starhouse.operators.quality import CheckFailed, null_count_report, repeated
 from starhouse.plans import warehouse as W
 from starhouse.schemas import DEC, DIM_BOOK, FACT_SCRAPED_BOOKS, ORDER_OVERVIEWS, WAREHOUSE_TABLES
 from starhouse.sources.raw import Inputs
-from starhouse.sources.tables import commit_snapshot, stage_snapshot, table_path, write_table
+from starhouse.sources.tables import (
+    cluster_for_partitioned_write,
+    commit_snapshot,
+    stage_snapshot,
+    table_path,
+    write_table,
+)
 
 # ------------------------------------------------------------------ staging
 
@@ -315,7 +321,7 @@ def backfill_scrape_days(spark: SparkSession, target: str, scrapes: DataFrame, f
     chosen = scrapes.where(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
     rebuilt = W.build_fact_scraped_books(chosen).withColumn("scrape_date", F.to_date("scraped_timestamp"))
     (
-        rebuilt.repartition("scrape_date")
+        cluster_for_partitioned_write(rebuilt, ["scrape_date"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_date")
@@ -326,9 +332,10 @@ def backfill_scrape_days(spark: SparkSession, target: str, scrapes: DataFrame, f
 
 def write_partitioned_fact(fact: DataFrame, target: str) -> None:
     """Store a price fact partitioned by its scrape date."""
-    fact.withColumn("scrape_date", F.to_date("scraped_timestamp")).repartition("scrape_date").write.mode(
-        "overwrite"
-    ).partitionBy("scrape_date").parquet(target)
+    dated = fact.withColumn("scrape_date", F.to_date("scraped_timestamp"))
+    cluster_for_partitioned_write(dated, ["scrape_date"]).write.mode("overwrite").partitionBy(
+        "scrape_date"
+    ).parquet(target)
 
 
 def load_order_landing(spark: SparkSession, target: str, headers: DataFrame) -> DataFrame:
