@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import values as V
 from starhouse.operators.graph import bipartite_components
+from starhouse.session import checkpoint_dir
 
 
 def title_ean_components(scrapes: DataFrame) -> DataFrame:
@@ -15,7 +16,9 @@ def title_ean_components(scrapes: DataFrame) -> DataFrame:
     One row per EAN: its component (the smallest EAN in it, by code point),
     the number of EANs and of distinct titles in the component.
     """
-    edges = scrapes.select(V.normalized_ean("rebuy_ean").alias("ean"), F.col("rebuy_title").alias("title")).distinct()
+    checkpoint_dir(scrapes.sparkSession)
+    edges = scrapes.select(V.normalized_ean("rebuy_ean").alias("ean"), F.col("rebuy_title").alias("title"))
+    edges = edges.distinct().checkpoint()
     labels = bipartite_components(edges, "ean", "title")
     books = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_books"))
     titles = (

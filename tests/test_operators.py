@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.asof import latest_up_to_day
 from starhouse.operators.dedup import insert_if_absent, keep_first_per_key
-from starhouse.operators.graph import bipartite_components
+from starhouse.operators.graph import bipartite_components, connected_components
 from starhouse.operators.keys import add_dense_id
 from starhouse.operators.sequences import neighbour_in_sequence, running_total
 
@@ -105,3 +105,15 @@ def test_bipartite_components(spark):
     df = spark.createDataFrame(edges, "ean string, title string")
     got = {r.ean: r.component for r in bipartite_components(df, "ean", "title").collect()}
     assert got == {"e1": "e1", "e2": "e1", "e3": "e1", "e4": "e4", "e5": "e4", "e6": "e6"}
+
+
+def test_connected_components_follow_a_long_chain(spark):
+    chain = [(i + 1, i) for i in range(200)]
+    rows = chain + [(500, 501), (501, 500), (600, 600), (None, 3), (700, None)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_connected_components_of_no_links(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
