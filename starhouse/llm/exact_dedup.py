@@ -115,7 +115,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = exact_duplicates(docs, id_col, text_col, **options)
     found = found.where("id != keep_id OR first_rows > 1").select(F.col("id").alias(id_col), (F.col("id") == F.col("keep_id")).alias("_kept"))
     found = found.distinct().checkpoint()
-    kept = docs.join(found.where("NOT _kept").select(id_col), id_col, "left_anti")
+    kept = docs.join(found.where("NOT _kept").select(id_col), id_col, "left_anti").select(docs.columns)
     repeated = found.where("_kept").select(id_col)
     if repeated.isEmpty():
         return kept

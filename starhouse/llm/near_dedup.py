@@ -297,4 +297,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Keep one document of each group, the one with the smallest id, with all its columns."""
     found = near_duplicates(docs, id_col, text_col, **options)
     dropped = found.where("id != component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    return docs.join(dropped, id_col, "left_anti").select(docs.columns)

@@ -31,9 +31,12 @@ def seeds(n: int, stream: int = 0) -> np.ndarray:
 
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_CODES = seeds(256)
-_CODES[65:91] = _CODES[97:123]
-_CODES[_SPACE] = 0
+#: A number for each byte of a word, and 0 for the bytes between words.
+SPACED = seeds(256)
+SPACED[65:91] = SPACED[97:123]
+SPACED[_SPACE] = 0
+#: The same, with every ASCII character that is no letter or digit between words.
+PLAIN = np.where([i > 127 or chr(i).isalnum() for i in range(256)], SPACED, np.uint64(0))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,9 +48,9 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(data: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and position of every word of a block; a word never runs on over one of ``starts``."""
-    codes = _CODES[data]
+    codes = table[data]
     solid = codes != 0
     first = solid.copy()
     first[1:] &= ~solid[:-1]
@@ -79,10 +82,11 @@ def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     yield data
 
 
-def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def hashed_words(column: pa.Array, table: np.ndarray = SPACED) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(lo, hi, words, bounds)`` for successive runs of texts ``lo`` to ``hi``.
 
     ``words[bounds[i]:bounds[i + 1]]`` are the word hashes of text ``lo + i``, in order.
+    ``table`` says which bytes stand between words.
     """
     data, offsets = utf8(column)
     lo = 0
@@ -90,11 +94,11 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + BLOCK_BYTES, "right")) - 1)
         block = data[offsets[lo] : offsets[hi]]
         if hi == lo + 1:
-            words = np.concatenate([_hashes(x, np.zeros(1, np.int64))[0] for x in _pieces(block)])
+            words = np.concatenate([_hashes(x, np.zeros(1, np.int64), table)[0] for x in _pieces(block)])
             yield lo, hi, words, np.array([0, len(words)])
         else:
             starts = offsets[lo : hi + 1] - offsets[lo]
-            words, at = _hashes(block, starts)
+            words, at = _hashes(block, starts, table)
             yield lo, hi, words, np.searchsorted(at, starts)
         lo = hi
 
