@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REMEMBERED = 400_000
+REMEMBERED = 120_000
 PART_BYTES = 1 << 21
 SPACES = regex.compile(r"\s+")
 CONTROLS = regex.compile(r"[\x1c-\x1f]")

@@ -10,7 +10,7 @@ Two texts are linked when their sets of word shingles overlap by at least
    minwise token for the hash function of the level.  Only crowded nodes
    branch on.  Similar sets mostly agree on the tokens and stay together.
 3. Nodes with at most ``leaf_size`` classes are compared exhaustively, by the
-   share of agreeing tokens, with a margin of four standard deviations.
+   share of tokens whose last bytes agree, with a margin of four standard deviations.
 4. Candidates that hang together are compared on their full sets, which are
    made anew from the texts, and only confirmed links count.
 
@@ -55,7 +55,7 @@ def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _sketcher(words: int, functions: int) -> Callable[[Batches], Batches]:
-    """Map (id, text) to (id, n_shingles, set_key, tokens)."""
+    """Map (id, text) to (id, n_shingles, set_key, tokens, marks); a mark is the last byte of a token."""
 
     def sketch(batches: Batches) -> Batches:
         flip, factor = (seeds(functions, k).astype(np.uint32) for k in (2, 3))
@@ -82,11 +82,12 @@ def _sketcher(words: int, functions: int) -> Callable[[Batches], Batches]:
                 if sum(sizes[-len(waiting) :]) > 200_000:
                     flush()
             flush()
-            flat = np.concatenate(tokens).view(np.int32).ravel()
+            made = np.concatenate(tokens)
+            flat, marks = made.view(np.int32).ravel(), [row.tobytes() for row in made.astype(np.uint8)]
             lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, functions, dtype=np.int32), flat)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
-                ["id", "n_shingles", "set_key", "tokens"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, pa.array(marks, pa.binary())],
+                ["id", "n_shingles", "set_key", "tokens", "marks"],
             )
 
     return sketch
@@ -141,14 +142,13 @@ def _star_rows(rows: Iterator[tuple[int, np.ndarray, np.ndarray]], id_type: pa.D
 
 
 def _comparer(least: float) -> Callable[[Batches], Batches]:
-    """Compare the classes of each node by their minwise tokens."""
+    """Compare the classes of each node by the marks of their minwise tokens."""
 
     def compare(batches: Batches) -> Batches:
         def rows() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             for cell, table in _groups(batches):
                 if table.num_rows > 1:
-                    tokens = table.column(2).combine_chunks()
-                    t = tokens.flatten().to_numpy().reshape(table.num_rows, -1)
+                    t = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint8).reshape(table.num_rows, -1)
                     close = np.array([(t == row).mean(axis=1) for row in t]) >= least
                     yield cell, table.column(1).to_pylist(), _first_in_component(close)
 
@@ -263,16 +263,16 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     sketches = texts.mapInArrow(
-        _sketcher(words, trees * depth), f"id {kind}, n_shingles long, set_key binary, tokens array<int>"
+        _sketcher(words, trees * depth), f"id {kind}, n_shingles long, set_key binary, tokens array<int>, marks binary"
     ).checkpoint()
     full = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("tokens").alias("tokens")).checkpoint()
+    classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("tokens").alias("tokens"), F.any_value("marks").alias("marks")).checkpoint()
 
     share = percent / 100
     least = share - 4 * (share * (1 - share) / (trees * depth)) ** 0.5
     stars = f"cell long, id {kind}, hub {kind}"
-    nodes = _leaves(classes, trees, depth, leaf_size).join(classes.select("id", "tokens"), "id")
-    nodes = nodes.select("cell", "id", "tokens").repartition("cell").sortWithinPartitions("cell")
+    nodes = _leaves(classes, trees, depth, leaf_size).join(classes.select("id", "marks"), "id")
+    nodes = nodes.select("cell", "id", "marks").repartition("cell").sortWithinPartitions("cell")
     near = nodes.mapInArrow(_comparer(least), stars).checkpoint()
 
     clusters = connected_components(near, "id", "hub").withColumnRenamed("node", "id").checkpoint()
