@@ -36,7 +36,7 @@ SCRIPT_STARTS = [
     (0xA800, "other"), (0xAC00, "hangul"), (0xD800, "other"), (0xF900, "han"), (0xFB00, "latin"), (0xFB13, "armenian"),
     (0xFB1D, "hebrew"), (0xFB50, "arabic"), (0xFE00, "other"), (0xFE70, "arabic"), (0xFF00, "latin"), (0xFF66, "kana"),
     (0xFFA0, "hangul"), (0xFFE0, "other"), (0x20000, "han"), (0x323B0, "other"),
-]
+]
 SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
 SLOT_BITS = 15
 #: A language uses a script that makes up this share of its letters.
