@@ -1,53 +1 @@
 """Column expressions for cleaning and typing export text."""
-
-from starhouse.functions.values import (
-    amount_value,
-    blank_to_null,
-    calendar_parts,
-    comma_decimal,
-    day_first_date,
-    decimal_value,
-    drop_last_chars,
-    empty_to_null,
-    exported_total,
-    fail,
-    integer_value,
-    iso_week_year,
-    iso_weekday,
-    last_chars,
-    measure_value,
-    normalized_ean,
-    required,
-    strict,
-    timestamp_value,
-    try_day_first_date,
-    try_decimal,
-    try_integer,
-    try_timestamp,
-)
-
-__all__ = [
-    "amount_value",
-    "blank_to_null",
-    "calendar_parts",
-    "comma_decimal",
-    "day_first_date",
-    "decimal_value",
-    "drop_last_chars",
-    "empty_to_null",
-    "exported_total",
-    "fail",
-    "integer_value",
-    "iso_week_year",
-    "iso_weekday",
-    "last_chars",
-    "measure_value",
-    "normalized_ean",
-    "required",
-    "strict",
-    "timestamp_value",
-    "try_day_first_date",
-    "try_decimal",
-    "try_integer",
-    "try_timestamp",
-]

@@ -1,10 +1,8 @@
-"""Data-quality checks.  Each returns a DataFrame of findings; ``enforce``
-turns a report into an error naming every failing row.
-"""
+"""Data-quality checks.  Each returns a DataFrame of findings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,17 +66,3 @@ def row_count_report(spark, tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("row_count").cast("long"), (F.col("row_count") > 0).alias("passed"))
-
-
-def enforce(
-    report: DataFrame, failing: Column, describe: Iterable[str], what: str, max_listed: int = 100
-) -> None:
-    """Raise ``CheckFailed`` listing the report rows where ``failing`` holds.
-
-    Only the message is built on the Spark driver, from at most ``max_listed`` rows.
-    """
-    cols = list(describe)
-    bad = report.where(failing).select(*cols).limit(max_listed).collect()
-    if bad:
-        lines = ", ".join(" ".join(f"{c}={r[c]}" for c in cols) for r in bad)
-        raise CheckFailed(f"{what}: {lines}")

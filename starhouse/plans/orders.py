@@ -139,10 +139,14 @@ def customer_order_stats(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(headers: DataFrame) -> DataFrame:
-    """Customers by month of first order, and how many order again k months later."""
+    """Customers by month of first order, and how many order again k months later.
+
+    Orders without an address belong to no customer.
+    """
     active = _order_date(headers).select(
         customer_key("Email").alias("customer"), F.trunc("_date", "month").alias("_month")
     ).distinct()
+    active = active.where("customer IS NOT NULL")
     cohorts = active.groupBy("customer").agg(F.min("_month").alias("cohort"))
     months = active.join(cohorts, "customer").withColumn(
         "months_since", F.months_between("_month", "cohort").cast("int")

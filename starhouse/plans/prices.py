@@ -110,7 +110,7 @@ def daily_price_stats(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("observations"),
         F.min("ask").alias("min_ask"),
         F.max("ask").alias("max_ask"),
-        F.avg("ask").cast("double").alias("avg_ask"),
+        F.avg(F.col("ask").cast("double")).alias("avg_ask"),
         F.count("bid").cast("long").alias("offers"),
         F.max("bid").alias("max_bid"),
         F.max(spread()).alias("max_spread"),
@@ -203,7 +203,7 @@ def price_moving_average(obs: DataFrame, days: int = 7) -> DataFrame:
         F.col("book").alias("book_ean"),
         F.col("day").alias("scrape_date"),
         F.col("_n7").cast("long").alias("offers_7d"),
-        F.when(F.col("_n7") > 0, (F.col("_s7") / F.col("_n7")).cast("double")).alias("avg_bid_7d"),
+        F.when(F.col("_n7") > 0, F.col("_s7").cast("double") / F.col("_n7")).alias("avg_bid_7d"),
     )
 
 

@@ -280,7 +280,8 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     """Copy built tables to a reporting location and switch readers to them at once.
 
     Returns (table_name, row_count, content_equal): the row count read back and
-    whether the copy holds exactly the built rows, repeats included.
+    whether the copy holds exactly the built rows, repeats included.  Readers stay on
+    the previous copy unless all tables are equal.
     """
     snapshot = stage_snapshot(root, tables)
     rows = []
@@ -288,7 +289,8 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
         copy = spark.read.parquet(table_path(snapshot, name))
         same = copy.exceptAll(built).limit(1).count() == 0 and built.exceptAll(copy).limit(1).count() == 0
         rows.append((name, copy.count(), same))
-    commit_snapshot(spark, root, snapshot, list(tables))
+    if all(same for _, _, same in rows):
+        commit_snapshot(spark, root, snapshot, list(tables))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, content_equal boolean")
 
 
@@ -346,7 +348,9 @@ def load_order_landing(spark: SparkSession, target: str, headers: DataFrame) ->
     """
     try:
         spark.read.schema(ORDER_OVERVIEWS.schema).parquet(target).limit(0).collect()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         spark.createDataFrame([], ORDER_OVERVIEWS.schema).write.mode("ignore").parquet(target)
     typed = headers.select(
         V.try_integer("Anzahl_Pakete").alias("packages"),

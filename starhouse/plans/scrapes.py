@@ -8,7 +8,7 @@ by the grouping key and the counted value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import values as V
@@ -55,7 +55,7 @@ def daily_arbitrage_summary(fact: DataFrame, threshold: str = ARBITRAGE_THRESHOL
         F.count("momox_price").cast("long").alias("offers"),
         F.count_if(F.col("is_arbitrage") == 1).cast("long").alias("flagged"),
         F.count_if(calc).cast("long").alias("flagged_calc"),
-        F.avg("spread").cast("double").alias("avg_spread"),
+        F.avg(F.col("spread").cast("double")).alias("avg_spread"),
         F.countDistinct(V.normalized_ean("book_ean")).cast("long").alias("books"),
     )
 
@@ -82,7 +82,7 @@ def category_rollup(scrapes: DataFrame) -> DataFrame:
         .groupBy("rebuy_categories", V.normalized_ean("rebuy_ean").alias("_book"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    parts = F.transform(F.split("rebuy_categories", ">"), lambda x: F.trim(x))
+    parts = F.transform(F.split("rebuy_categories", ">"), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     prefixes = F.transform(
         F.sequence(F.lit(1), F.size(parts)),
         lambda i: F.struct(i.alias("level"), F.array_join(F.slice(parts, F.lit(1), i), " > ").alias("path")),
@@ -235,22 +235,15 @@ def approx_price_quantiles_by_category(scrapes: DataFrame, accuracy: int = 10_00
 
 
 def stratified_scrape_sample(scrapes: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A repeatable Bernoulli sample of scrape rows, the same fraction in every condition stratum.
+    """A repeatable sample of scrape rows, the same fraction in every condition stratum.
 
-    Each row is kept independently with probability ``fraction`` by a seeded
-    generator, so every stratum is sampled at that rate and repeated copies
-    are drawn independently.  The same seed over the same input files gives
-    the same sample.
+    A row stays when the seeded hash of all its columns falls below ``fraction``, so the
+    sample does not depend on files or tasks.  Repeated copies stay or go together.
     """
-    return scrapes.where(F.rand(seed) < F.lit(fraction)).select(*scrapes.columns)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in scrapes.columns]), F.lit(1_000_000))
+    return scrapes.where(draw < F.lit(round(fraction * 1_000_000)))
 
 
 def distinct_time_dimension(dim_time: DataFrame) -> DataFrame:
     """The time dimension with each timestamp once, safe for reporting joins."""
     return dim_time.distinct()
-
-
-def window_rank(df: DataFrame, order, k: int) -> DataFrame:
-    """Rank 1..k over the top ``k`` rows of ``df`` by ``order`` (bounded top-k, then a tiny window)."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -3,6 +3,7 @@ WITH a AS (
     SELECT DISTINCT lower(regexp_replace(Email, '^\s+|\s+$', '', 'g')) AS customer,
            CAST(date_trunc('month', order_date) AS DATE) AS m
     FROM ({order_dates})
+    WHERE Email IS NOT NULL
 ),
 c AS (SELECT customer, min(m) AS cohort FROM a GROUP BY 1),
 sizes AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1),

@@ -55,4 +55,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not _is_local(spark) and base.startswith(("file:", "/")) and not spark.conf.get("spark.checkpoint.dir", None):
+        raise RuntimeError(f"{base} may be local to one machine; set {WAREHOUSE_CONF} to shared storage")
     return f"{base}/starhouse"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from starhouse.schemas import TableSpec
+from starhouse.session import scratch_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -52,9 +53,15 @@ def write_table(
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace a table, schema included, and return it read back."""
-    path = write_table(df, root, name, "overwrite")
-    return df.sparkSession.read.parquet(path)
+    """Replace a table, schema included, and return it read back.
+
+    The rows are first written to a scratch folder, so a build that fails leaves the
+    previous table as it was.
+    """
+    spark = df.sparkSession
+    built = scratch_dir(spark, name)
+    df.write.parquet(built)
+    return spark.read.parquet(write_table(spark.read.parquet(built), root, name))
 
 
 def insert_select(df: DataFrame, spec: TableSpec, root: str) -> str:

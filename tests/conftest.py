@@ -5,8 +5,6 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -49,21 +47,3 @@ def spark():
 @pytest.fixture()
 def scratch() -> Path:
     return Path(tempfile.mkdtemp(prefix="starhouse-case-"))
-
-
-def normalise(value):
-    """Comparable form of a cell from Spark or DuckDB."""
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return None
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
-    if isinstance(value, float):
-        return round(value, 6)
-    if hasattr(value, "isoformat"):
-        return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
-    return value
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples (a multiset)."""
-    return sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)

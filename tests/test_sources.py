@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import golden
-from conftest import as_bag
+from compare import as_bag
 from starhouse.plans import refresh as R
 from starhouse.plans import warehouse as W
 from starhouse.plans.exports import export_and_read_scrapes
