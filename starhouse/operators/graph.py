@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.session import checkpoint_dir
+from starhouse.session import checkpoint_dir, free_unused_files
 
 
 def _minima(links: DataFrame) -> DataFrame:
@@ -52,6 +52,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         before, state = state, _state(links)
         if state == before:
             break
+        del both, large, low, small
+        free_unused_files(edges.sparkSession)
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = nodes.select("component").distinct().select(F.col("component").alias("node"), "component")
     return nodes.unionByName(roots)

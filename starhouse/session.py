@@ -46,6 +46,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/starhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def free_unused_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle and checkpoint files of results that nothing refers to any more.
+
+    Spark deletes them when the driver's JVM collects the objects that stand for them.  A loop
+    of many small steps makes little garbage, so without a call their files would pile up on the
+    executors' disks until the periodic collection, every half hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of published warehouse tables.
 
