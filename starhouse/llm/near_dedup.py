@@ -7,8 +7,8 @@ Two texts are linked when their sets of word shingles overlap by at least
    each of ``trees * depth`` hash functions.  Texts with equal sets form one
    class from here on, so a text copied a billion times is compared once.
 2. Each tree starts with all classes in its root and branches them by their
-   minwise token for the hash function of the level.  Only crowded nodes
-   branch on.  Similar sets mostly agree on the tokens and stay together.
+   minwise tokens for the hash functions of the level, two at first and then one
+   at a time.  Only crowded nodes branch on.  Similar sets mostly agree on the tokens and stay together.
 3. Nodes with at most ``leaf_size`` classes are compared exhaustively, by the
    share of tokens whose last bytes agree, with a margin of four standard deviations.
 4. Candidates that hang together are compared on their full sets, which are
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.words import hashed_words, seeds, shingles
 from starhouse.operators.graph import connected_components
-from starhouse.session import checkpoint_dir
+from starhouse.session import checkpoint_dir, free_unused_files
 
 #: Members of a cluster that one task compares; larger clusters are compared node by node.
 CLUSTER_SIZE = 200
@@ -226,9 +226,10 @@ def _leaves(classes: DataFrame, trees: int, depth: int, leaf_size: int) -> DataF
     """Rows (cell, id): the small nodes of all trees that hold more than one class."""
     paths = F.array(*[F.struct(F.lit(t).alias("tree"), F.slice("tokens", t * depth + 1, depth).alias("path")) for t in range(trees)])
     rows = classes.select("id", F.explode(paths).alias("at")).select("id", "at.*")
-    rows = rows.select("id", "path", F.xxhash64("tree", F.element_at("path", 1)).alias("cell"))
+    first = min(2, depth)
+    rows = rows.select("id", F.slice("path", first + 1, depth).alias("path"), F.xxhash64("tree", F.slice("path", 1, first)).alias("cell"))
     leaves = None
-    for level in range(1, depth + 1):
+    for level in range(first, depth + 1):
         sizes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("shared"))
         rows = rows.join(sizes.where("size > 1").checkpoint(), "cell").checkpoint()
         small = rows.where(F.col("size") <= leaf_size).select("cell", "id")
@@ -237,7 +238,8 @@ def _leaves(classes: DataFrame, trees: int, depth: int, leaf_size: int) -> DataF
         if rows.isEmpty():
             return leaves
         if level < depth:
-            rows = rows.select("id", "path", F.xxhash64("cell", F.element_at("path", level + 1)).alias("cell"))
+            rows = rows.select("id", F.slice("path", 2, depth).alias("path"), F.xxhash64("cell", F.element_at("path", 1)).alias("cell"))
+        free_unused_files(classes.sparkSession)
     blocks = F.ceil(F.col("size") / (leaf_size - 1))
     block = F.xxhash64("cell", F.pmod(F.xxhash64("id", "cell"), blocks))
     dealt = rows.where("id != shared").select(block.alias("cell"), "id", "shared")
