@@ -87,11 +87,14 @@ def epoch_micros(ts: str | Column) -> Column:
 # ------------------------------------------------------------------ per book
 
 
-def latest_price_per_book(obs: DataFrame) -> DataFrame:
-    """Each book's last observation and its last observation with an offer."""
+def latest_price_per_book(obs: DataFrame, offer_ask: bool = False) -> DataFrame:
+    """Each book's last observation and its last observation with an offer.
+
+    ``offer_ask`` adds the asking price of the latter, which later merges need to break ties.
+    """
     last = F.max(F.struct(*nulls_last_fields(ORDER), F.struct("time", "ask", "bid").alias("p")))
     last_offer = F.max(
-        F.when(F.col("bid").isNotNull(), F.struct(*nulls_last_fields(ORDER), F.struct("time", "bid").alias("p")))
+        F.when(F.col("bid").isNotNull(), F.struct(*nulls_last_fields(ORDER), F.struct("time", "ask", "bid").alias("p")))
     )
     agg = obs.groupBy("book").agg(last.alias("_l"), last_offer.alias("_o"))
     return agg.select(
@@ -101,6 +104,7 @@ def latest_price_per_book(obs: DataFrame) -> DataFrame:
         F.col("_l.p.bid").alias("bid"),
         F.col("_o.p.time").alias("last_offer_at"),
         F.col("_o.p.bid").alias("last_offer"),
+        *[F.col("_o.p.ask").alias("last_offer_ask")] * offer_ask,
     )
 
 

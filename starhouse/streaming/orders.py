@@ -1,24 +1,23 @@
 """Continuous loading of the shop's order exports.
 
-Header exports arrive as ``<header_landing>/<period>/*.csv`` and the line
-exports of the same period as ``<line_landing>/<period>/*.csv``.  The header
-files are read as a stream; each micro-batch reads the line files of its own
-periods only (their names come from the batch's file paths, bounded by the
-files per trigger) and
-
-* appends the batch's orders to ``dim_order`` unless their number is already
-  there (a number repeated inside one batch fails, as in the full build);
-* links the lines of those orders to books by exact title and to their
-  header, exactly as the full sales build does, and appends the rows the fact
-  does not hold yet, numbering them after the largest ``sales_id`` so far.
-
-Ids therefore grow with arrival instead of following one global sort order,
-and lines whose order never gets a header are not loaded by the stream (a
-full refresh still includes them).  Both appends skip what is already there,
-so a micro-batch replayed after a stop adds nothing.  The fact is stored by
-export period, so a batch compares against its own periods only, and the
-next id comes from a small log of the largest id written per batch rather
-than from a scan of the whole fact.
+Header exports and line exports arrive as CSV files in two landing folders, in any order: lines
+can come before their header, after it, or never get one.  One stream reads both folders.  Each
+micro-batch
+
+* adds its new order headers to ``dim_order`` and keeps the raw headers and lines in two logs
+  (the first header of an order number counts; a number repeated inside one batch fails, as in the
+  full build);
+* builds the sales of every order that it touches anew, from all headers and lines that have
+  arrived so far, by the rules of the full sales build.
+
+A sale row belongs to the batch that built it, and the newest batch of an order replaces the
+rows of earlier ones (``current_sales``).  So once all files have arrived, the fact equals the full build
+but for ``sales_id``: ids grow with arrival, and an order that changes gets new ones.
+
+Everything that a batch writes goes to its own ``batch_id`` folder, which a replay after a stop
+overwrites, and the next id comes from earlier batches only.  Nothing is lost, doubled or
+numbered twice.  The logs are sorted by order number within their files, so a batch reads
+only the parts whose numbers can match.
 """
 
 from __future__ import annotations
@@ -27,41 +26,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starhouse.functions import values as V
 from starhouse.operators.keys import add_dense_id
 from starhouse.plans import warehouse as W
-from starhouse.schemas import DIM_ORDER, FACT_REBUY_SALES, ORDER_HEADER_COLUMNS, ORDER_LINE_COLUMNS
-from starhouse.sources.files import MISSING_TOKENS, read_csv_table
-from starhouse.streaming.landing import read_or_empty, run_available
+from starhouse.schemas import FACT_REBUY_SALES, ORDER_HEADER_COLUMNS, ORDER_LINE_COLUMNS
+from starhouse.session import checkpoint_dir
+from starhouse.sources.files import MISSING_TOKENS, missing_to_null
+from starhouse.streaming.landing import read_or_empty, run_available, write_batch
 
-HEADER_SCHEMA = StructType([StructField(c, StringType()) for c in ORDER_HEADER_COLUMNS])
-_FACT_BY_PERIOD = StructType(FACT_REBUY_SALES.schema.fields + [StructField("period", StringType())])
-_ID_MARKS = StructType([StructField("last_id", LongType()), StructField("batch_id", LongType())])
+_BATCH = StructField("batch_id", LongType())
+_HEADERS = StructType([*[StructField(c, StringType()) for c in ORDER_HEADER_COLUMNS], _BATCH])
+_LINES = StructType([*[StructField(c, StringType()) for c in ORDER_LINE_COLUMNS], _BATCH])
+_SALES = StructType([*FACT_REBUY_SALES.schema.fields, _BATCH])
 
 
-def header_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Header export files as a stream of text rows with their file path, oldest files first."""
-    return (
-        spark.readStream.schema(HEADER_SCHEMA)
+def export_stream(spark: SparkSession, landing: str, columns: tuple[str, ...], files_per_batch: int) -> DataFrame:
+    """Export files as a stream of text rows, oldest files first, with missing-value tokens as NULL."""
+    rows = (
+        spark.readStream.schema(StructType([StructField(c, StringType()) for c in columns]))
         .option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .csv(landing)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
     )
+    return missing_to_null(rows, MISSING_TOKENS)
 
 
-def _headers_with_period(batch: DataFrame) -> DataFrame:
-    """Header rows with missing-value tokens as NULL, plus ``period``: the folder of their file."""
-    tokens = list(MISSING_TOKENS)
-    return batch.select(
-        *[F.when(F.col(c).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-          for c in ORDER_HEADER_COLUMNS],
-        F.element_at(F.split(F.col("_file"), "/"), -2).alias("period"),
-    )
+def current_sales(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The sales fact: of every order, the rows that the newest batch built."""
+    built = read_or_empty(spark, fact_path, _SALES)
+    newest = built.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    return built.join(newest, ["order_id", "batch_id"], "left_semi").select(*FACT_REBUY_SALES.columns)
 
 
 def stream_order_load(
@@ -73,51 +70,42 @@ def stream_order_load(
     fact_path: str,
     checkpoint: str,
     max_batches: int | None = None,
+    files_per_batch: int = 100,
 ) -> DataFrame:
     """Keep ``dim_order`` and ``fact_rebuy_sales`` current from arriving order exports.
 
-    Returns the sales fact.
+    A batch takes up to ``files_per_batch`` files of each kind.  Books are found by the titles
+    that ``scrapes`` holds when the run starts.  Returns the sales fact.
     """
-    titles = W.title_to_ean(scrapes)
-    marks_path = f"{fact_path.rstrip('/')}_ids"
+    checkpoint_dir(spark)
+    titles = W.title_to_ean(scrapes).checkpoint()
+    headers_path, lines_path = (f"{fact_path.rstrip('/')}_{kind}" for kind in ("headers", "lines"))
+    number = "Auftragsnummer"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        headers = _headers_with_period(batch).persist()
-        periods = sorted(r["period"] for r in headers.select("period").distinct().collect())
-        if not periods:
-            headers.unpersist()
-            return
-        orders = W.build_dim_order(headers.drop("period"))
-        known = read_or_empty(spark, dim_order_path, DIM_ORDER.schema).select("order_id")
-        orders.join(known, "order_id", "left_anti").write.mode("append").parquet(dim_order_path)
-
-        base = line_landing.rstrip("/")
-        lines = read_csv_table(spark, [f"{base}/{p}" for p in periods], ORDER_LINE_COLUMNS)
-        rows = W.sales_rows(lines, scrapes, headers.drop("period"), titles=titles)
-        held = (
-            read_or_empty(spark, fact_path, _FACT_BY_PERIOD)
-            .where(F.col("period").isin(periods))
-            .select(*[F.col(c).alias(f"_h_{c}") for c in W.SALES_ORDER])
-        )
-        same = None
-        for c in W.SALES_ORDER:
-            cond = rows[c].eqNullSafe(held[f"_h_{c}"])
-            same = cond if same is None else same & cond
-        new_rows = rows.join(held, same, "left_anti")
-
-        start = read_or_empty(spark, marks_path, _ID_MARKS).agg(
-            F.coalesce(F.max("last_id"), F.lit(0)).alias("_start")
-        )
-        numbered = add_dense_id(new_rows, W.SALES_ORDER, "_n").withColumn("_one", F.lit(1))
-        numbered = numbered.join(F.broadcast(start.withColumn("_one", F.lit(1))), "_one")
-        with_ids = numbered.withColumn("sales_id", (F.col("_start") + F.col("_n")).cast("long"))
-        period_of = headers.select(F.col("Auftragsnummer").alias("order_id"), "period").distinct()
-        out = FACT_REBUY_SALES.conform(with_ids).join(period_of, "order_id", "left").checkpoint(eager=True)
-        out.write.mode("append").partitionBy("period").parquet(fact_path)
-        out.agg(F.max("sales_id").alias("last_id")).where(F.col("last_id").isNotNull()).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        ).write.mode("append").parquet(marks_path)
-        headers.unpersist()
-
-    run_available(header_stream(spark, header_landing), apply, checkpoint, max_batches)
-    return read_or_empty(spark, fact_path, _FACT_BY_PERIOD).select(*FACT_REBUY_SALES.columns)
+        earlier = F.col("batch_id") < batch_id
+        known = read_or_empty(spark, headers_path, _HEADERS).where(earlier).select(number)
+        headers = batch.where("NOT is_line").select(*ORDER_HEADER_COLUMNS).join(known, number, "left_anti")
+        headers = headers.select(*ORDER_HEADER_COLUMNS).checkpoint()
+        lines = batch.where("is_line").withColumn(number, V.required(number, f"ordered_books.{number}"))
+        lines = lines.select(*ORDER_LINE_COLUMNS).checkpoint()
+        write_batch(W.build_dim_order(headers), dim_order_path, batch_id)
+        write_batch(headers.repartitionByRange(number).sortWithinPartitions(number), headers_path, batch_id)
+        write_batch(lines.repartitionByRange(number).sortWithinPartitions(number), lines_path, batch_id)
+
+        touched = headers.select(number).unionByName(lines.select(number)).distinct().checkpoint()
+        low, high = touched.agg(F.min(number), F.max(number)).first()
+
+        def arrived(path: str, schema: StructType) -> DataFrame:
+            rows = read_or_empty(spark, path, schema).where(F.col(number).between(low, high))
+            return rows.join(touched, number, "left_semi").drop("batch_id")
+
+        sales = W.sales_rows(arrived(lines_path, _LINES), scrapes, arrived(headers_path, _HEADERS), titles=titles)
+        last_id = read_or_empty(spark, fact_path, _SALES).where(earlier).agg(F.max("sales_id")).first()[0] or 0
+        numbered = add_dense_id(sales, W.SALES_ORDER, "sales_id").withColumn("sales_id", F.col("sales_id") + last_id)
+        write_batch(FACT_REBUY_SALES.conform(numbered), fact_path, batch_id)
+
+    headers = export_stream(spark, header_landing, ORDER_HEADER_COLUMNS, files_per_batch).withColumn("is_line", F.lit(False))
+    lines = export_stream(spark, line_landing, ORDER_LINE_COLUMNS, files_per_batch).withColumn("is_line", F.lit(True))
+    run_available(headers.unionByName(lines, allowMissingColumns=True), apply, checkpoint, max_batches)
+    return current_sales(spark, fact_path)
