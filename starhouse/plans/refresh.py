@@ -19,6 +19,7 @@ from starhouse.functions import values as V
 from starhouse.operators.quality import CheckFailed, null_count_report, repeated_keys, row_count_report
 from starhouse.plans import warehouse as W
 from starhouse.schemas import DEC, DIM_BOOK, FACT_SCRAPED_BOOKS, ORDER_OVERVIEWS, WAREHOUSE_TABLES
+from starhouse.session import checkpoint_dir
 from starhouse.sources.raw import Inputs
 from starhouse.sources.tables import (
     cluster_for_partitioned_write,
@@ -317,12 +318,16 @@ def backfill_scrape_days(spark: SparkSession, target: str, scrapes: DataFrame, f
 
     The target is stored partitioned by ``scrape_date``; dynamic partition
     overwrite replaces exactly the rebuilt dates and leaves all others alone.
+    Chosen dates without scrapes end up empty.
     The time key is within one date, so filtering the scrapes by date before
     building gives the same rows as building everything and filtering after.
     """
-    day = F.to_date(V.try_timestamp("timestamp"))
-    chosen = scrapes.where(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    rebuilt = W.build_fact_scraped_books(chosen).withColumn("scrape_date", F.to_date("scraped_timestamp"))
+    checkpoint_dir(spark)
+    first, last = (F.lit(d).cast("date") for d in (first_day, last_day))
+    # the text of a time starts with its date, so Parquet can skip by it
+    chosen = scrapes.where(F.col("timestamp").between(first_day, f"{last_day}~"))
+    chosen = chosen.where(F.to_date(V.try_timestamp("timestamp")).between(first, last))
+    rebuilt = W.build_fact_scraped_books(chosen).withColumn("scrape_date", F.to_date("scraped_timestamp")).checkpoint()
     (
         cluster_for_partitioned_write(rebuilt, ["scrape_date"])
         .write.mode("overwrite")
@@ -330,6 +335,10 @@ def backfill_scrape_days(spark: SparkSession, target: str, scrapes: DataFrame, f
         .partitionBy("scrape_date")
         .parquet(target)
     )
+    stored = spark.read.parquet(target).where(F.col("scrape_date").between(first, last)).select("scrape_date").distinct()
+    for emptied in stored.join(rebuilt.select("scrape_date").distinct(), "scrape_date", "left_anti").collect():
+        nothing = spark.createDataFrame([], FACT_SCRAPED_BOOKS.schema)
+        nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/scrape_date={emptied.scrape_date}")
     return spark.read.parquet(target).select(*FACT_SCRAPED_BOOKS.columns)
 
 

@@ -125,6 +125,18 @@ def test_backfill_replaces_only_chosen_days(spark, data_dir, scratch: Path):
     first = as_bag(result.collect())
     again = R.backfill_scrape_days(spark, target, scrapes, "2022-03-01", "2022-03-31")
     assert as_bag(again.collect()) == first
+    others = as_bag(again.where(~day.between("2022-03-10", "2022-03-19")).collect())
+    rest = scrapes.where(~F.col("timestamp").startswith("2022-03-1"))
+    emptied = R.backfill_scrape_days(spark, target, rest, "2022-03-10", "2022-03-19")
+    assert as_bag(emptied.collect()) == others
+
+
+def test_month_keeps_texts_that_look_like_missing_values(spark, scratch: Path):
+    spark.createDataFrame([("1", "NA"), ("2", None)], "id string, voucher string").coalesce(1).write.csv(
+        str(scratch / "2021" / "3"), header=True
+    )
+    got = load_month(spark, str(scratch), 2021, 3)
+    assert sorted((r.id, r.voucher, r.year, r.month) for r in got.collect()) == [("1", "NA", 2021, 3), ("2", None, 2021, 3)]
 
 
 def test_order_landing_fails_whole_load_on_missing_values(spark, scratch: Path):
