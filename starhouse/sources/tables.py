@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from starhouse.functions import values as V
 from starhouse.schemas import TableSpec
 from starhouse.session import scratch_dir
 
@@ -67,9 +68,11 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
 def insert_select(df: DataFrame, spec: TableSpec, root: str) -> str:
     """Append ``df`` to the table of ``spec`` under ``root``, selecting and casting
     its columns by name in spec order (a positional insert would silently
-    mis-assign columns listed in another order).  A catalog table of the same
+    mis-assign columns listed in another order).  A NULL in a required column fails
+    the whole load, and the table keeps its previous rows.  A catalog table of the same
     name is refreshed so its readers see the new files."""
-    path = write_table(spec.conform(df), root, spec.name, mode="append")
+    checked = {c: V.required(c, f"{spec.name}.{c}") for c in spec.required}
+    path = write_table(spec.conform(df).withColumns(checked), root, spec.name, mode="append")
     spark = df.sparkSession
     if spark.catalog.tableExists(spec.name):
         spark.catalog.refreshTable(spec.name)

@@ -193,6 +193,10 @@ def test_bulk_load_is_positional_and_all_or_nothing(spark, scratch: Path):
     assert bulk_load_csv(spark, str(good), ORDER_OVERVIEWS, root).count() == 1
     with pytest.raises(Exception):
         bulk_load_csv(spark, str(bad), ORDER_OVERVIEWS, root)
+    lacking = scratch / "lacking.csv"
+    lacking.write_text("a,b,c,d,e,f,g,h\n1,,2021-01-04 00:00:00,,,,,b@x\n", encoding="utf-8")
+    with pytest.raises(Exception, match="order_id: required value is NULL"):
+        bulk_load_csv(spark, str(lacking), ORDER_OVERVIEWS, root)
     rows = bulk_load_csv(spark, str(good), ORDER_OVERVIEWS, root).collect()
     assert [(r.packages, r.order_id, r.voucher_price) for r in rows] == [(1, "0000000001", "-5,00 €")] * 2
 
