@@ -61,12 +61,16 @@ def daily_arbitrage_summary(fact: DataFrame, threshold: str = ARBITRAGE_THRESHOL
 
 
 def arbitrage_rate_by_category(fact: DataFrame, dim_book: DataFrame) -> DataFrame:
-    """Share of flagged scrapes per book category and calendar year."""
+    """Share of flagged scrapes per book category and calendar year.
+
+    Scrapes are counted per book and year before the join, so a book with very many is one row a year there.
+    """
+    per_book = fact.groupBy(V.normalized_ean("book_ean").alias("_book"), F.year("scraped_timestamp").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("_scrapes"), F.count_if(F.col("is_arbitrage") == 1).alias("_flagged")
+    )
     books = dim_book.select(F.col("book_ean").alias("_book"), "categories")
-    joined = fact.withColumn("_book", V.normalized_ean("book_ean")).join(books, "_book")
-    agg = joined.groupBy("categories", F.year("scraped_timestamp").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).cast("long").alias("scrapes"),
-        F.count_if(F.col("is_arbitrage") == 1).cast("long").alias("flagged"),
+    agg = per_book.join(books, "_book").groupBy("categories", "year").agg(
+        F.sum("_scrapes").cast("long").alias("scrapes"), F.sum("_flagged").cast("long").alias("flagged")
     )
     return agg.withColumn("rate", (F.col("flagged") / F.col("scrapes")).cast("double"))
 
