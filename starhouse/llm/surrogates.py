@@ -53,7 +53,7 @@ SOUNDS = {
 PATTERN = regex.compile(
     r"(?P<email>[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+)"
     r"|(?<![\p{N}.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\p{N})"
-    r"|(?<![\p{L}\p{N}])(?P<secret>(?=[0-9a-f]*\d)[0-9a-f]{32,128})(?![\p{L}\p{N}])"
+    r"|(?<![\p{L}\p{N}])(?P<secret>(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,128})(?![\p{L}\p{N}])"
     r"|(?<!\p{N})(?P<card>\d(?:[ -]?\d){12,18})(?!\p{N})"
     r"|(?<![\p{L}\p{N}])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d(?:[ .-]?\d){5,11}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\p{N})"
 )
@@ -78,7 +78,7 @@ def find_entities(text: str) -> list[Entity]:
     found = []
     if SIGNS.search(text):
         for m in PATTERN.finditer(text):
-            value = m[0].lower() if m.lastgroup == "email" else m[0]
+            value = m[0].lower() if m.lastgroup in ("email", "secret") else m[0]
             found.append(Entity(m.start(), m.end(), m.lastgroup, value))
     taken = [(e.start, e.end) for e in found]
     for m in NAMES.finditer(text):
@@ -198,6 +198,8 @@ def _replacer(key: bytes) -> Callable[[Batches], Batches]:
             original = text[e.start : e.end]
             if e.kind.startswith("name"):
                 made = made.upper() if original.isupper() else made.capitalize()
+            elif e.kind == "secret" and original.isupper():
+                made = made.upper()
             parts += [text[at : e.start], made]
             length += e.start - at
             spans.append({"kind": e.kind[:4] if e.kind.startswith("name") else e.kind, "start": length, "end": length + len(made)})

@@ -77,6 +77,15 @@ def test_surrogates_hide_and_stay_distinct(spark):
     assert len(made) == len(short) and not made & {v for _, v in short}
 
 
+def test_secrets_in_capitals_get_the_surrogate_of_the_small_form(spark):
+    # a made-up secret
+    secret = "9233a8ec" * 4
+    docs = spark.createDataFrame([(1, f"token = {secret}"), (2, f"TOKEN = {secret.upper()}")], "doc_id long, text string")
+    got = {r.id: r.text for r in replace_entities(docs, b"key").collect()}
+    made = surrogate(b"key", "secret", secret)
+    assert got == {1: f"token = {made}", 2: f"TOKEN = {made.upper()}"}
+
+
 def test_passages_are_found_exact_and_edited(spark):
     items = _words(8, 5)
     edited = items[1].split()
