@@ -4,21 +4,24 @@ Two texts are linked when their sets of word shingles overlap by at least
 ``percent`` of the union.  The join works in these steps:
 
 1. Every text gets its set size, a digest of the set and one minwise token for
-   each of ``trees * depth`` hash functions.  Texts with equal sets form one
+   each hash function.  Texts with equal sets form one
    class from here on, so a text copied a billion times is compared once.
-2. Each tree starts with all classes in its root and branches them by their
-   minwise tokens for the hash functions of the level, two at first and then one
-   at a time.  Only crowded nodes branch on.  Similar sets mostly agree on the tokens and stay together.
+2. Each tree puts classes with the same minwise tokens for two hash functions into
+   one node.
 3. Nodes with at most ``leaf_size`` classes are compared exhaustively, by the
    share of tokens whose last bytes agree, with a margin of four standard deviations.
+   Larger nodes are dealt into blocks, and each block also gets the node's centre: the
+   member that agrees best with the most frequent tokens.
 4. Candidates that hang together are compared on their full sets, which are
    made anew from the texts, and only confirmed links count.
+5. Members of a larger node that are not yet connected with most of it are compared
+   with all its members, and step 4 follows for those they resemble.
 
-A tree of depth d keeps a pair of similarity s together with probability s^d.
-With 12 trees and nodes that are small after two levels, a pair at 0.8 is missed
-fewer than once in 100,000 times.  Groups that stay crowded through all
-levels hold nearly equal sets; they are dealt into blocks that share one
-member, differently in every tree, and so still end in one component.
+So every two classes that share a node are compared, unless links connect them already.
+A tree keeps a pair of similarity s together with probability s^2, whatever the
+size of its group; 12 trees separate a pair at 0.8 fewer than once in 100,000 times, and the margin
+of step 3 rejects fewer than one in 10,000.  Step 5 takes time with the square of
+a node's size only where most members stay unconnected.
 
 Defined results: a null or empty text, or one of white space only, has no
 shingles and is linked with nothing.  A text with fewer words than a shingle
@@ -35,13 +38,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starhouse.llm.words import hashed_words, seeds, shingles
 from starhouse.operators.graph import connected_components
-from starhouse.session import checkpoint_dir, free_unused_files
+from starhouse.session import checkpoint_dir, free_unused_files, scratch_dir
 
 #: Members of a cluster that one task compares; larger clusters are compared node by node.
 CLUSTER_SIZE = 200
+#: Hash functions whose tokens lead to the node of a tree.
+STEPS = 2
+#: Members on each side of a comparison between blocks of a crowded node.
+SIDE = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,8 +62,11 @@ def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(made[at[i] : at[i + 1]])
 
 
-def _sketcher(words: int, functions: int) -> Callable[[Batches], Batches]:
-    """Map (id, text) to (id, n_shingles, set_key, tokens, marks); a mark is the last byte of a token."""
+def _sketcher(words: int, functions: int, kept: int) -> Callable[[Batches], Batches]:
+    """Map (id, text) to (id, n_shingles, set_key, tokens, marks); a mark is the last byte of a token.
+
+    Of the tokens, the first ``kept`` are returned.
+    """
 
     def sketch(batches: Batches) -> Batches:
         flip, factor = (seeds(functions, k).astype(np.uint32) for k in (2, 3))
@@ -83,8 +94,8 @@ def _sketcher(words: int, functions: int) -> Callable[[Batches], Batches]:
                     flush()
             flush()
             made = np.concatenate(tokens)
-            flat, marks = made.view(np.int32).ravel(), [row.tobytes() for row in made.astype(np.uint8)]
-            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, functions, dtype=np.int32), flat)
+            flat, marks = made[:, :kept].copy().view(np.int32).ravel(), [row.tobytes() for row in made.astype(np.uint8)]
+            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, kept, dtype=np.int32), flat)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, pa.array(marks, pa.binary())],
                 ["id", "n_shingles", "set_key", "tokens", "marks"],
@@ -111,6 +122,11 @@ def _groups(batches: Batches) -> Iterator[tuple[int, pa.Table]]:
         yield rest[0].column(0)[0].as_py(), pa.Table.from_batches(rest)
 
 
+def _matrix(marks: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The marks of each row, one column for each hash function."""
+    return np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(marks), -1)
+
+
 def _first_in_component(close: np.ndarray) -> np.ndarray:
     """For each row of a symmetric boolean matrix, the smallest row that it is connected with."""
     label = np.arange(len(close))
@@ -148,7 +164,7 @@ def _comparer(least: float) -> Callable[[Batches], Batches]:
         def rows() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             for cell, table in _groups(batches):
                 if table.num_rows > 1:
-                    t = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint8).reshape(table.num_rows, -1)
+                    t = _matrix(table.column(2))
                     close = np.array([(t == row).mean(axis=1) for row in t]) >= least
                     yield cell, table.column(1).to_pylist(), _first_in_component(close)
 
@@ -222,29 +238,111 @@ def _linker(percent: int) -> Callable[[Batches], Batches]:
     return link
 
 
-def _leaves(classes: DataFrame, trees: int, depth: int, leaf_size: int) -> DataFrame:
-    """Rows (cell, id): the small nodes of all trees that hold more than one class."""
-    paths = F.array(*[F.struct(F.lit(t).alias("tree"), F.slice("tokens", t * depth + 1, depth).alias("path")) for t in range(trees)])
-    rows = classes.select("id", F.explode(paths).alias("at")).select("id", "at.*")
-    first = min(2, depth)
-    rows = rows.select("id", F.slice("path", first + 1, depth).alias("path"), F.xxhash64("tree", F.slice("path", 1, first)).alias("cell"))
-    leaves = None
-    for level in range(first, depth + 1):
-        sizes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("shared"))
-        rows = rows.join(sizes.where("size > 1").checkpoint(), "cell").checkpoint()
-        small = rows.where(F.col("size") <= leaf_size).select("cell", "id")
-        leaves = small if leaves is None else leaves.unionByName(small)
-        rows = rows.where(F.col("size") > leaf_size)
-        if rows.isEmpty():
-            return leaves
-        if level < depth:
-            rows = rows.select("id", F.slice("path", 2, depth).alias("path"), F.xxhash64("cell", F.element_at("path", 1)).alias("cell"))
-        free_unused_files(classes.sparkSession)
-    blocks = F.ceil(F.col("size") / (leaf_size - 1))
-    block = F.xxhash64("cell", F.pmod(F.xxhash64("id", "cell"), blocks))
-    dealt = rows.where("id != shared").select(block.alias("cell"), "id", "shared")
-    hubs = dealt.select("cell", F.col("shared").alias("id")).distinct()
-    return leaves.unionByName(dealt.select("cell", "id")).unionByName(hubs)
+def _nodes(classes: DataFrame, trees: int) -> DataFrame:
+    """Rows (cell, id, size): the nodes of all trees that hold more than one class."""
+    cells = F.array(*[F.xxhash64(F.lit(t), F.slice("tokens", t * STEPS + 1, STEPS)) for t in range(trees)])
+    rows = classes.select("id", F.explode(cells).alias("cell"))
+    sizes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
+    return rows.join(sizes.where("size > 1").checkpoint(), "cell").checkpoint()
+
+
+def _majority(batches: Batches) -> Batches:
+    """Map (cell, marks) to (cell, pattern), the most frequent mark of each hash function."""
+    for cell, table in _groups(batches):
+        marks = _matrix(table.column(1))
+        pattern = np.array([np.bincount(x).argmax() for x in marks.T], np.uint8).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([cell], pa.int64()), pa.array([pattern], pa.binary())], ["cell", "pattern"])
+
+
+@F.arrow_udf(LongType())
+def _agreement(marks: pa.Array, patterns: pa.Array) -> pa.Array:
+    return pa.array((_matrix(marks) == _matrix(patterns)).sum(axis=1) if len(marks) else [], pa.int64())
+
+
+def _blocks(crowded: DataFrame, leaf_size: int) -> DataFrame:
+    """Rows (cell, id): crowded nodes (cell, id, size, marks) in blocks that share the centre of their node."""
+    block = F.pmod(F.xxhash64("id", "cell"), F.ceil(F.col("size") / (leaf_size - 1)))
+    dealt = crowded.select("cell", "id", "marks", block.alias("block"))
+    patterns = dealt.where("block = 0").select("cell", "marks").repartition("cell").sortWithinPartitions("cell")
+    patterns = patterns.mapInArrow(_majority, "cell long, pattern binary").checkpoint()
+    rated = dealt.join(patterns, "cell").select("cell", F.struct(_agreement("marks", "pattern").alias("agreement"), "id").alias("rated"))
+    centres = rated.groupBy("cell").agg(F.max("rated").alias("best")).select("cell", F.col("best.id").alias("id")).checkpoint()
+    hubs = dealt.select("cell", "block").distinct().join(centres, "cell")
+    cell = F.xxhash64("cell", "block").alias("cell")
+    return dealt.select(cell, "id").unionByName(hubs.select(cell, "id"))
+
+
+def _open_pairs(crowded: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows (cell, id, component, apart, marks) that bring members apart from most of their node together with all members."""
+    members = crowded.join(found, "id", "left").select("cell", "id", F.coalesce("component", "id").alias("component"), "marks").checkpoint()
+    parts = members.groupBy("cell", "component").agg(F.count(F.lit(1)).alias("rows"))
+    nodes = parts.groupBy("cell").agg(F.sum("rows").alias("size"), F.max(F.struct("rows", "component")).alias("most"))
+    down, across = F.ceil((F.col("size") - F.col("most.rows")) / SIDE), F.ceil(F.col("size") / SIDE)
+    nodes = nodes.where("size > most.rows").select("cell", F.col("most.component").alias("most"), down.alias("down"), across.alias("across"))
+    members = members.join(nodes.checkpoint(), "cell")
+
+    def dealt(rows: DataFrame, own: str, other: str, apart: bool) -> DataFrame:
+        at = F.pmod(F.xxhash64("id", "cell"), own).alias(own)
+        rows = rows.select("cell", "id", "component", "marks", at, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        return rows.select(F.xxhash64("cell", "down", "across").alias("cell"), "id", "component", F.lit(apart).alias("apart"), "marks")
+
+    return dealt(members.where("component != most"), "down", "across", True).unionByName(dealt(members, "across", "down", False))
+
+
+def _pair_comparer(least: float) -> Callable[[Batches], Batches]:
+    """Compare the members that are apart with the others of their cell, but for those of their own component."""
+
+    def rows(batches: Batches) -> Iterator[tuple[int, list, np.ndarray]]:
+        for cell, table in _groups(batches):
+            ids, marks = table.column(1).to_pylist(), _matrix(table.column(4))
+            component = table.column(2).combine_chunks().dictionary_encode().indices.to_numpy()
+            apart = table.column(3).to_numpy()
+            left, right = np.flatnonzero(apart), np.flatnonzero(~apart)
+            equal = np.zeros((len(left), len(right)), np.uint16)
+            for a, b in zip(marks[left].T.copy(), marks[right].T.copy(), strict=True):
+                equal += a[:, None] == b
+            close = (equal >= least * marks.shape[1]) & (component[left][:, None] != component[right])
+            half = CLUSTER_SIZE // 2
+            for i in range(0, len(left), half):
+                for j in range(0, len(right), half):
+                    part = close[i : i + half, j : j + half]
+                    if part.any():
+                        n, both = len(part), np.eye(sum(part.shape), dtype=bool)
+                        both[:n, n:], both[n:, :n] = part, part.T
+                        yield hash((cell, i, j)), [ids[k] for k in (*left[i : i + half], *right[j : j + half])], _first_in_component(both)
+
+    def compare(batches: Batches) -> Batches:
+        batches = iter(batches)
+        first = next(batches, None)
+        if first is not None:
+            yield from _star_rows(rows(_chain(first, batches)), first.schema.field(1).type)
+
+    return compare
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and read them again.
+
+    Checkpoints hand on size estimates, which multiply in every join until planning takes longer than the work.
+    """
+    path = scratch_dir(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _confirmed(near: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links among candidates (cell, id, hub) that hold on the full sets, in the same form."""
+    kind = texts.schema["id"].dataType.simpleString()
+    clusters = _stored(connected_components(near, "id", "hub").withColumnRenamed("node", "id"))
+    large = clusters.groupBy("component").count().where(F.col("count") > CLUSTER_SIZE).checkpoint()
+    whole = clusters.join(large, "component", "left_anti").select("id", F.xxhash64("component").alias("cell"))
+    dealt = clusters.join(large, "component", "left_semi").select("id").join(near, "id")
+    dealt = dealt.select("id", F.xxhash64("cell", "hub").alias("cell"))
+    cells = whole.unionByName(dealt).groupBy("id").agg(F.collect_set("cell").alias("cells")).checkpoint()
+
+    sets = texts.join(cells, "id").select("id", "text", "cells")
+    sets = sets.mapInArrow(_set_maker(words), f"cell long, id {kind}, shingles binary")
+    return _stored(sets.repartition("cell").sortWithinPartitions("cell").mapInArrow(_linker(percent), f"cell long, id {kind}, hub {kind}"))
 
 
 def near_duplicates(
@@ -254,7 +352,7 @@ def near_duplicates(
     words: int = 5,
     percent: int = 80,
     trees: int = 12,
-    depth: int = 8,
+    functions: int = 96,
     leaf_size: int = 100,
 ) -> DataFrame:
     """One row per row of ``docs``: ``(id, n_shingles, component)``.
@@ -265,30 +363,29 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     sketches = texts.mapInArrow(
-        _sketcher(words, trees * depth), f"id {kind}, n_shingles long, set_key binary, tokens array<int>, marks binary"
+        _sketcher(words, functions, trees * STEPS), f"id {kind}, n_shingles long, set_key binary, tokens array<int>, marks binary"
     ).checkpoint()
     full = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("tokens").alias("tokens"), F.any_value("marks").alias("marks")).checkpoint()
 
     share = percent / 100
-    least = share - 4 * (share * (1 - share) / (trees * depth)) ** 0.5
+    least = share - 4 * (share * (1 - share) / functions) ** 0.5
     stars = f"cell long, id {kind}, hub {kind}"
-    nodes = _leaves(classes, trees, depth, leaf_size).join(classes.select("id", "marks"), "id")
-    nodes = nodes.select("cell", "id", "marks").repartition("cell").sortWithinPartitions("cell")
-    near = nodes.mapInArrow(_comparer(least), stars).checkpoint()
-
-    clusters = connected_components(near, "id", "hub").withColumnRenamed("node", "id").checkpoint()
-    large = clusters.groupBy("component").count().where(F.col("count") > CLUSTER_SIZE).checkpoint()
-    whole = clusters.join(large, "component", "left_anti").select("id", F.xxhash64("component").alias("cell"))
-    dealt = clusters.join(large, "component", "left_semi").select("id").join(near, "id")
-    dealt = dealt.select("id", F.xxhash64("cell", "hub").alias("cell"))
-    cells = whole.unionByName(dealt).groupBy("id").agg(F.collect_set("cell").alias("cells")).checkpoint()
-
-    sets = texts.join(cells, "id").select("id", "text", "cells")
-    sets = sets.mapInArrow(_set_maker(words), f"cell long, id {kind}, shingles binary")
-    links = sets.repartition("cell").sortWithinPartitions("cell").mapInArrow(_linker(percent), stars).checkpoint()
-
+    marks = classes.select("id", "marks")
+    nodes = _nodes(classes, trees)
+    crowded = nodes.where(F.col("size") > leaf_size).join(marks, "id").checkpoint()
+    leaves = nodes.where(F.col("size") <= leaf_size).select("cell", "id")
+    some_crowded = not crowded.isEmpty()
+    if some_crowded:
+        leaves = leaves.unionByName(_blocks(crowded, leaf_size))
+    leaves = leaves.join(marks, "id").select("cell", "id", "marks").repartition("cell").sortWithinPartitions("cell")
+    links = _confirmed(_stored(leaves.mapInArrow(_comparer(least), stars)), texts, words, percent)
     found = connected_components(links, "id", "hub").withColumnRenamed("node", "id")
+    if some_crowded:
+        free_unused_files(docs.sparkSession)
+        pairs = _open_pairs(crowded, _stored(found)).repartition("cell").sortWithinPartitions("cell")
+        more = _confirmed(_stored(pairs.mapInArrow(_pair_comparer(least), stars)), texts, words, percent)
+        found = connected_components(links.unionByName(more), "id", "hub").withColumnRenamed("node", "id")
     known = classes.select("set_key", "id").join(found, "id", "left")
     known = known.select("set_key", F.coalesce("component", "id").alias("component")).checkpoint()
     rows = sketches.select("id", "n_shingles", F.when(F.expr("n_shingles > 0 AND id IS NOT NULL"), F.col("set_key")).alias("set_key"))

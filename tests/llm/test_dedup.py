@@ -69,6 +69,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_copies_that_resemble_only_their_original_stay_together(spark):
+    random.seed(3)
+    original = [f"w{i}" for i in range(400)]
+    # each copy shares 82 % with the original and about 70 % with other copies
+    texts = []
+    for i in range(600):
+        copy = list(original)
+        for at in random.sample(range(400), 70):
+            copy[at] = f"x{i}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))
+    docs = _docs(spark, enumerate(texts))
+    assert {r.component for r in near_duplicates(docs, words=1, leaf_size=20).collect()} == {0}
+
+
 def test_no_documents(spark):
     docs = _docs(spark, [])
     assert exact_duplicates(docs).count() == 0
