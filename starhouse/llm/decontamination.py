@@ -1,13 +1,12 @@
 """Find passages of benchmark items in documents, exact or edited.
 
-1. The word trigrams of all items are counted in the corpus.
-2. Of every three neighbouring trigrams of an item, the one that the corpus
-   holds least often becomes a seed.  Seeds are chosen by rank alone, so an item
-   that a third of the corpus repeats keeps its seeds.
-3. Seeds join the passages round their occurrences to the items.
-4. A local alignment of the words (Smith-Waterman; a match gives 2, a changed,
+1. Every word trigram of an item is a seed, so an edited copy is found if any three
+   neighbouring words of the item are left in it.
+2. Seeds join the passages round their occurrences to the items.
+3. A local alignment of the words (Smith-Waterman; a match gives 2, a changed,
    added or missing word costs 1) scores each passage against its item.  The score
-   is the share of what the whole item would reach against itself.
+   is the share of what the whole item would reach against itself.  Passages that hold too few
+   words of the item to reach the least score are not aligned.
 
 Words are runs of letters and digits in lower case.  Tasks pick out trigrams with
 a bit map of 8 MB, whatever the number of items; exact joins settle the rest.
@@ -71,18 +70,6 @@ def _hits(grams: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
 
 
-def _counter(known: Broadcast) -> Callable[[Batches], Batches]:
-    """Map (id, text) to (gram, count), summed over a batch."""
-
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [np.zeros(0, np.int64)] + [grams[_hits(grams, known.value)] for _, _, grams in _trigrams(batch.column(1))]
-            grams, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "count"])
-
-    return count
-
-
 def _passage_finder(known: Broadcast, reach: int) -> Callable[[Batches], Batches]:
     """Map (id, text) to the passages within ``reach`` words of a seed: (id, start, words, grams)."""
 
@@ -115,12 +102,22 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _align(batches: Batches) -> Batches:
-    """Map (id, item, words, passage) to (id, item, score)."""
-    for batch in batches:
-        pairs = zip(batch.column(2), batch.column(3), strict=True)
-        scores = [alignment_score(a.values.to_numpy(), b.values.to_numpy()) for a, b in pairs]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], ["id", "item", "score"])
+def _aligner(min_score: float) -> Callable[[Batches], Batches]:
+    """Map (id, item, words, passage) to (id, item, score) where the score reaches ``min_score``."""
+
+    def align(batches: Batches) -> Batches:
+        for batch in batches:
+            rows, scores = [], []
+            for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+                item, passage = a.values.to_numpy(), b.values.to_numpy()
+                # each word of the item matches once at most
+                if np.isin(item, passage).sum() >= min_score * len(item) and (score := alignment_score(item, passage)) >= min_score:
+                    rows.append(i)
+                    scores.append(score)
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(scores, pa.float64())], ["id", "item", "score"])
+
+    return align
 
 
 def contaminated(
@@ -140,19 +137,14 @@ def contaminated(
     known = known.mapInArrow(_item_rows, f"item {item_kind}, words array<bigint>, grams array<bigint>").checkpoint()
     longest = known.agg(F.max(F.size("words"))).first()[0] or 0
 
-    grams = known.select("item", F.xxhash64("words").alias("version"), F.posexplode("grams").alias("at", "gram"))
-    counts = texts.mapInArrow(_counter(_bit_map(grams)), "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
-    third = F.floor(F.col("at") / 3).alias("third")
-    counted = grams.join(counts, "gram").select("item", "version", third, F.struct("count", "gram").alias("seed"))
-    seeds = counted.groupBy("item", "version", "third").agg(F.min("seed").alias("seed"))
-    seeds = seeds.select(F.col("seed.gram").alias("gram"), "item").distinct().checkpoint()
+    seeds = known.select("item", F.explode("grams").alias("gram")).distinct().checkpoint()
 
     finder = _passage_finder(_bit_map(seeds), longest)
     passages = texts.mapInArrow(finder, f"id {doc_kind}, start bigint, passage array<bigint>, grams array<bigint>").checkpoint()
     pairs = passages.select("id", "start", F.explode("grams").alias("gram")).join(seeds, "gram").select("id", "start", "item").distinct()
     aligned = pairs.join(passages.select("id", "start", "passage"), ["id", "start"]).join(known.select("item", "words"), "item")
-    scores = aligned.select("id", "item", "words", "passage").mapInArrow(_align, f"id {doc_kind}, item {item_kind}, score double")
-    return scores.where(F.col("score") >= min_score).groupBy("id", "item").agg(F.max("score").alias("score"))
+    scores = aligned.select("id", "item", "words", "passage").mapInArrow(_aligner(min_score), f"id {doc_kind}, item {item_kind}, score double")
+    return scores.groupBy("id", "item").agg(F.max("score").alias("score"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

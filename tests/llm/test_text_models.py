@@ -96,3 +96,11 @@ def test_passages_are_found_exact_and_edited(spark):
     assert sorted((r.id, r.item) for r in contaminated(docs, known).collect()) == [(0, 0), (1, 1), (5, 0)]
     a = np.arange(10)
     assert alignment_score(a, a) == 1 and alignment_score(a, a + 100) == 0
+
+
+def test_an_edited_copy_is_found_beside_an_exact_one(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = [w if i % 4 else f"other{i}" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(edited))], "doc_id long, text string")
+    known = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    assert sorted((r.id, r.item) for r in contaminated(docs, known).collect()) == [(0, 5), (1, 5)]
