@@ -12,11 +12,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import bpe, chat, decontamination, exact_dedup, language, lm_scoring, near_dedup, surrogates, token_files, toxicity
+from starhouse.llm import bpe, chat, decontamination, exact_dedup, importance, language, lm_scoring, near_dedup, surrogates, token_counts, token_files, toxicity
 from starhouse.session import scratch_dir
 
 #: Share of shingles, in percent, from which texts are near duplicates.
 SIMILAR_PERCENT = 80
+#: Number of tokens that fit into a model's context.
+CONTEXT_TOKENS = 1024
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -121,3 +123,16 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     found = near_dedup.near_duplicates(docs, words=4, percent=SIMILAR_PERCENT)
     kept = F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), kept)
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tenth of the documents that is drawn because it resembles the benchmark texts."""
+    drawn = importance.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), percent=10)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a model's context."""
+    docs = read_table(spark, source_dir, "documents")
+    counts = token_counts.count_tokens(docs, tokenizer_definition("byte_bpe_50k.json"))
+    return counts.withColumnRenamed("id", "doc_id").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
