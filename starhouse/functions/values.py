@@ -164,6 +164,12 @@ def timestamp_value(c: ColumnOrName, label: str) -> Column:
     return required(strict(try_timestamp(c), c, label), label)
 
 
+def time_text(ts: ColumnOrName) -> Column:
+    """A zone-less time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, whatever the session's zone."""
+    text = _c(ts).cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 # ---------------------------------------------------------------- calendar
 
 

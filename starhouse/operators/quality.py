@@ -37,15 +37,14 @@ def null_count_report(table: str, df: DataFrame, checks: Mapping[str, Column]) -
 def repeated_keys(
     table: str, df: DataFrame, keys: Sequence[str], key_text: Column, fatal: bool
 ) -> DataFrame:
-    """Key values carried by more than one distinct row.
+    """Key values whose repeats matter: (table_name, key_value, distinct_rows, fatal).
 
-    Returns (table_name, key_value, distinct_rows, fatal).  Exact repeats are
-    removed first, then distinct rows are counted per key with a partial
-    aggregate.
+    With ``fatal``, every repeat counts, identical rows included.  Otherwise a key is listed
+    only if its rows differ.  Exact repeats are counted before the rows of a key are brought together.
     """
-    distinct_rows = df.distinct()
-    grouped = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    found = grouped.where(F.col("distinct_rows") > 1)
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = copies.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("_copies").alias("rows"))
+    found = grouped.where(F.col("rows" if fatal else "distinct_rows") > 1)
     return found.select(
         F.lit(table).alias("table_name"),
         key_text.alias("key_value"),

@@ -24,9 +24,9 @@ from starhouse.sources.raw import Inputs
 from starhouse.sources.tables import (
     cluster_for_partitioned_write,
     commit_snapshot,
+    replace_table,
     stage_snapshot,
     table_path,
-    write_table,
 )
 
 # ------------------------------------------------------------------ staging
@@ -40,8 +40,7 @@ def stage_orders(lines: DataFrame, headers: DataFrame, staging_root: str) -> Dat
     spark = lines.sparkSession
     written = {}
     for name, df in (("staging_ordered_books", lines), ("staging_order_overview", headers)):
-        path = write_table(df, staging_root, name)
-        written[name] = spark.read.parquet(path)
+        written[name] = replace_table(df, staging_root, name)
     return row_count_report(spark, written).select("table_name", "row_count")
 
 
@@ -65,8 +64,7 @@ def typed_staging_scrapes(scrapes: DataFrame) -> DataFrame:
 
 def stage_scrapes(scrapes: DataFrame, staging_root: str) -> DataFrame:
     """Replace ``staging_scraped_books`` with the typed scrape history; return it read back."""
-    path = write_table(typed_staging_scrapes(scrapes), staging_root, "staging_scraped_books")
-    return scrapes.sparkSession.read.parquet(path)
+    return replace_table(typed_staging_scrapes(scrapes), staging_root, "staging_scraped_books")
 
 
 # ------------------------------------------------------------------ checks
@@ -133,7 +131,11 @@ def _lenient_book_rows(scrapes: DataFrame) -> DataFrame:
 
 
 def check_primary_keys(i: Inputs) -> DataFrame:
-    """Key values carried by more than one distinct converted row, per warehouse key."""
+    """Key values whose repeats break a warehouse key or lose rows.
+
+    Any repeated order number fails the load, identical rows included.  The other two keys
+    keep one row, so only rows that differ after conversion are listed.
+    """
     orders = i.headers.select(
         F.col("Auftragsnummer").alias("order_id"),
         F.col("Auftragsstatus").alias("status"),
@@ -148,7 +150,7 @@ def check_primary_keys(i: Inputs) -> DataFrame:
         .unionByName(
             repeated_keys(
                 "fact_scraped_books", facts, ["scraped_timestamp"],
-                F.date_format("scraped_timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS"), fatal=False,
+                V.time_text("scraped_timestamp"), fatal=False,
             )
         )
         .unionByName(repeated_keys("dim_book", books, ["book_ean"], F.col("book_ean"), fatal=False))
@@ -324,9 +326,7 @@ def backfill_scrape_days(spark: SparkSession, target: str, scrapes: DataFrame, f
     """
     checkpoint_dir(spark)
     first, last = (F.lit(d).cast("date") for d in (first_day, last_day))
-    # the text of a time starts with its date, so Parquet can skip by it
-    chosen = scrapes.where(F.col("timestamp").between(first_day, f"{last_day}~"))
-    chosen = chosen.where(F.to_date(V.try_timestamp("timestamp")).between(first, last))
+    chosen = scrapes.where(F.to_date(V.try_timestamp("timestamp")).between(first, last))
     rebuilt = W.build_fact_scraped_books(chosen).withColumn("scrape_date", F.to_date("scraped_timestamp")).checkpoint()
     (
         cluster_for_partitioned_write(rebuilt, ["scrape_date"])
@@ -353,8 +353,8 @@ def write_partitioned_fact(fact: DataFrame, target: str) -> None:
 def load_order_landing(spark: SparkSession, target: str, headers: DataFrame) -> DataFrame:
     """Create the ``order_overviews`` landing table at ``target`` if absent and append the export.
 
-    packages, order_id and created are required: when any row lacks one or a
-    value fails to convert, nothing is appended and ``CheckFailed`` is raised.
+    order_id and created are required: when any row lacks one or a value fails to
+    convert, nothing is appended and ``CheckFailed`` is raised.  A missing parcel count stays NULL.
     """
     try:
         spark.read.schema(ORDER_OVERVIEWS.schema).parquet(target).limit(0).collect()
@@ -362,8 +362,9 @@ def load_order_landing(spark: SparkSession, target: str, headers: DataFrame) ->
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         spark.createDataFrame([], ORDER_OVERVIEWS.schema).write.mode("ignore").parquet(target)
+    packages = V.try_integer("Anzahl_Pakete")
     typed = headers.select(
-        V.try_integer("Anzahl_Pakete").alias("packages"),
+        packages.alias("packages"),
         F.col("Auftragsnummer").alias("order_id"),
         V.try_day_first_date("Erstellt_am").alias("created"),
         F.col("Gutschein").alias("voucher_code"),
@@ -371,11 +372,11 @@ def load_order_landing(spark: SparkSession, target: str, headers: DataFrame) ->
         F.col("Gesamtpreis").alias("total_order_price"),
         F.col("Versandkosten_Preis").alias("shipping_fee"),
         F.col("Email").alias("email"),
+        (F.col("Anzahl_Pakete").isNotNull() & packages.isNull()).alias("unreadable"),
     )
-    bad = typed.where(F.col("packages").isNull() | F.col("order_id").isNull() | F.col("created").isNull())
-    failing = bad.count()
+    failing = typed.where(F.col("unreadable") | F.col("order_id").isNull() | F.col("created").isNull()).count()
     if failing:
-        raise CheckFailed(f"order_overviews: {failing} rows lack packages, order_id or created")
+        raise CheckFailed(f"order_overviews: {failing} rows lack order_id or created, or hold an unreadable parcel count")
     ORDER_OVERVIEWS.conform(typed).write.mode("append").parquet(target)
     return spark.read.schema(ORDER_OVERVIEWS.schema).parquet(target)
 

@@ -1,6 +1,6 @@
--- Key values carried by more than one distinct converted row, per warehouse key.
+-- Repeated order numbers, and scrape times and books whose converted rows differ.
 WITH orders AS (
-    SELECT DISTINCT Auftragsnummer AS order_id, Auftragsstatus, TRY_CAST(Anzahl_Pakete AS INTEGER) AS packages,
+    SELECT Auftragsnummer AS order_id, Auftragsstatus, TRY_CAST(Anzahl_Pakete AS INTEGER) AS packages,
            Gutschein, Email
     FROM order_overview
 ),
@@ -28,7 +28,7 @@ books AS (
         TRY_CAST(replace(left(rebuy_height, length(rebuy_height) - 3), ',', '.') AS DECIMAL(18, 6)) AS height
     FROM scraped_books
 )
-SELECT 'dim_order' AS table_name, order_id AS key_value, CAST(count(*) AS BIGINT) AS distinct_rows, true AS fatal
+SELECT 'dim_order' AS table_name, order_id AS key_value, CAST(count(DISTINCT orders) AS BIGINT) AS distinct_rows, true AS fatal
 FROM orders GROUP BY order_id HAVING count(*) > 1
 UNION ALL
 SELECT 'fact_scraped_books', strftime(scraped_timestamp, '%Y-%m-%d %H:%M:%S.%f'), CAST(count(*) AS BIGINT), false

@@ -148,7 +148,7 @@ DIM_TIME = TableSpec(
 ORDER_OVERVIEWS = TableSpec(
     "order_overviews",
     _schema(
-        ("packages", I, False),
+        ("packages", I, True),
         ("order_id", S, False),
         ("created", TS, False),
         ("voucher_code", S, True),
@@ -158,7 +158,7 @@ ORDER_OVERVIEWS = TableSpec(
         ("email", S, True),
     ),
     key=("order_id",),
-    required=("packages", "order_id", "created"),
+    required=("order_id", "created"),
 )
 
 WAREHOUSE_TABLES: tuple[TableSpec, ...] = (

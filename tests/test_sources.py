@@ -139,14 +139,51 @@ def test_month_keeps_texts_that_look_like_missing_values(spark, scratch: Path):
     assert sorted((r.id, r.voucher, r.year, r.month) for r in got.collect()) == [("1", "NA", 2021, 3), ("2", None, 2021, 3)]
 
 
-def test_order_landing_fails_whole_load_on_missing_values(spark, scratch: Path):
+def test_order_landing_fails_whole_load_on_bad_values(spark, scratch: Path):
     headers = spark.createDataFrame(golden.HEADERS, golden.HEADER_SCHEMA)
     target = str(scratch / "order_overviews")
-    good = headers.where("Anzahl_Pakete IS NOT NULL")
-    assert R.load_order_landing(spark, target, good).count() == 2
-    with pytest.raises(R.CheckFailed):
-        R.load_order_landing(spark, target, headers)
-    assert sorted(r.order_id for r in R.read_order_landing(spark, target).collect()) == ["ORD1", "ORD2"]
+    assert headers.where("Anzahl_Pakete IS NULL").count() > 0
+    loaded = R.load_order_landing(spark, target, headers).count()
+    assert loaded == headers.count()
+    for damaged in ({"Auftragsnummer": F.lit(None).cast("string")}, {"Anzahl_Pakete": F.lit("zwei")}, {"Erstellt_am": F.lit("31.02.2021")}):
+        with pytest.raises(R.CheckFailed, match=f"{loaded} rows"):
+            R.load_order_landing(spark, target, headers.withColumns(damaged))
+    assert R.read_order_landing(spark, target).count() == loaded
+
+
+def test_failed_staging_leaves_the_previous_table(spark, scratch: Path):
+    _, _, scrapes = golden.frames(spark)
+    staged = R.stage_scrapes(scrapes, str(scratch)).count()
+    with pytest.raises(Exception, match="rebuy_price: cannot convert 'cheap'"):
+        R.stage_scrapes(scrapes.withColumn("rebuy_price", F.lit("cheap")), str(scratch))
+    assert spark.read.parquet(str(scratch / "staging_scraped_books")).count() == staged == scrapes.count()
+
+
+def test_backfill_keeps_days_whose_times_are_written_short(spark, scratch: Path):
+    _, _, scrapes = golden.frames(spark)
+    short = scrapes.limit(1).withColumn("timestamp", F.lit("2022-3-5 10:00:00"))
+    target = str(scratch / "fact")
+    R.write_partitioned_fact(W.build_fact_scraped_books(short), target)
+    assert R.backfill_scrape_days(spark, target, short, "2022-03-01", "2022-03-31").count() == 1
+
+
+def test_repeated_order_numbers_are_listed_even_if_rows_are_equal(spark):
+    lines, headers, scrapes = golden.frames(spark)
+    found = R.check_primary_keys(Inputs(scrapes, lines, headers.unionByName(headers.limit(1))))
+    assert [(r.distinct_rows, r.fatal) for r in found.where("table_name = 'dim_order'").collect()] == [(1, True)]
+
+
+def test_key_times_do_not_depend_on_the_session_zone(spark):
+    from starhouse.functions.values import time_text
+
+    times = spark.sql("SELECT timestamp_ntz'2021-03-28 02:30:00' AS t UNION ALL SELECT timestamp_ntz'2021-03-28 02:30:00.5'")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        texts = sorted(r[0] for r in times.select(time_text("t")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert texts == ["2021-03-28 02:30:00.000000", "2021-03-28 02:30:00.500000"]
 
 
 def test_reset_warehouse_leaves_empty_typed_tables(spark, scratch: Path):
