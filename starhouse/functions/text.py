@@ -35,6 +35,16 @@ def title_key(c: Column | str) -> Column:
     return _title_key(F.col(c) if isinstance(c, str) else c)
 
 
+@F.pandas_udf(StringType())
+def _plain_title(titles: pd.Series) -> pd.Series:
+    return titles.map(lambda text: unicodedata.normalize("NFC", text).strip().lower(), na_action="ignore")
+
+
+def plain_title(c: Column | str) -> Column:
+    """A title in Unicode NFC, without surrounding white space, in lower case."""
+    return _plain_title(F.col(c) if isinstance(c, str) else c)
+
+
 def customer_key(c: Column | str) -> Column:
     """A customer address with surrounding white space removed and lower-cased."""
     col = F.col(c) if isinstance(c, str) else c

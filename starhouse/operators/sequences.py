@@ -17,7 +17,7 @@ partial aggregation, so no task ever sees more than one bucket of one key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +60,26 @@ def neighbour_in_sequence(
     return joined.withColumn(alias, F.coalesce("_inside", "_across")).drop("_inside", "_across")
 
 
+def first_from(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], bucket: Callable[[str], Column], alias: str
+) -> DataFrame:
+    """Add struct ``alias`` to ``probes``: the first event of the key that is not before the probe, or NULL.
+
+    Both inputs hold a comparable struct ``at``, unique among the events of a key.  ``bucket`` turns
+    the name of such a struct into a column that never falls as ``at`` rises, for example its day.
+    """
+    marks = probes.select(*keys, "at", F.lit(None).cast(events.schema["at"].dataType).alias("_event")).distinct()
+    rows = marks.unionByName(events.select(*keys, "at", F.col("at").alias("_event"))).withColumn("_bucket", bucket("at"))
+    # an event at the very time of a probe comes first when looking back from the end
+    later = Window.partitionBy(*keys, "_bucket").orderBy(F.col("at").desc(), F.col("_event").isNull())
+    inside = rows.withColumn("_inside", F.last("_event", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, 0)))
+    edges = rows.groupBy(*keys, "_bucket").agg(F.min("_event").alias("_first"))
+    across = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(*keys, "_bucket", F.min("_first").over(across).alias("_across"))
+    found = inside.where("_event IS NULL").join(edges, [*keys, "_bucket"]).select(*keys, "at", F.coalesce("_inside", "_across").alias(alias))
+    return probes.join(found, [*keys, "at"], "left")
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],

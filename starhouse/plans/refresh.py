@@ -91,8 +91,11 @@ def check_not_null(i: Inputs) -> DataFrame:
     return scrapes.unionByName(lines).unionByName(headers)
 
 
-def _lenient_scrape_facts(scrapes: DataFrame) -> DataFrame:
-    """Scrape rows converted like the price fact, with NULL for values that do not convert."""
+def lenient_scrape_facts(scrapes: DataFrame, *keep: Column) -> DataFrame:
+    """Scrape rows converted like the price fact, with NULL for values that do not convert.
+
+    ``keep`` holds further columns to carry along.
+    """
     return scrapes.select(
         V.try_timestamp("timestamp").alias("scraped_timestamp"),
         F.col("rebuy_ean").alias("book_ean"),
@@ -108,6 +111,7 @@ def _lenient_scrape_facts(scrapes: DataFrame) -> DataFrame:
         V.try_integer(V.empty_to_null("momox_demand_rating")).cast(DEC).alias("momox_demand_rating"),
         "rebuy_condition",
         "rebuy_availability",
+        *keep,
     )
 
 
@@ -143,7 +147,7 @@ def check_primary_keys(i: Inputs) -> DataFrame:
         F.col("Gutschein").alias("voucher_code"),
         F.col("Email").alias("email"),
     )
-    facts = _lenient_scrape_facts(i.scrapes)
+    facts = lenient_scrape_facts(i.scrapes)
     books = _lenient_book_rows(i.scrapes)
     return (
         repeated_keys("dim_order", orders, ["order_id"], F.col("order_id"), fatal=True)

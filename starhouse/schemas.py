@@ -79,6 +79,9 @@ FACT_SCRAPED_BOOKS = TableSpec(
     required=("scraped_timestamp", "book_ean", "is_arbitrage"),
 )
 
+# Every price observation as delivered: repeated rows and repeated times stay.
+PRICE_LOG = TableSpec("price_log", FACT_SCRAPED_BOOKS.schema, key=(), required=FACT_SCRAPED_BOOKS.required)
+
 FACT_REBUY_SALES = TableSpec(
     "fact_rebuy_sales",
     _schema(

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +66,21 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return spark.read.parquet(write_table(spark.read.parquet(built), root, name))
 
 
-def insert_select(df: DataFrame, spec: TableSpec, root: str) -> str:
+def insert_select(df: DataFrame, spec: TableSpec, root: str, delivery: str | None = None) -> str:
     """Append ``df`` to the table of ``spec`` under ``root``, selecting and casting
     its columns by name in spec order (a positional insert would silently
     mis-assign columns listed in another order).  A NULL in a required column fails
     the whole load, and the table keeps its previous rows.  A catalog table of the same
-    name is refreshed so its readers see the new files."""
+    name is refreshed so its readers see the new files.
+
+    A named ``delivery`` has a folder of its own in the table, so loading it again after a stop
+    replaces its rows and doubles nothing.  A table is filled either with named deliveries or without."""
     checked = {c: V.required(c, f"{spec.name}.{c}") for c in spec.required}
-    path = write_table(spec.conform(df).withColumns(checked), root, spec.name, mode="append")
+    rows, path = spec.conform(df).withColumns(checked), table_path(root, spec.name)
+    if delivery is None:
+        write_table(rows, root, spec.name, mode="append")
+    else:
+        write_table(rows, path, f"delivery={quote(delivery, safe='')}")
     spark = df.sparkSession
     if spark.catalog.tableExists(spec.name):
         spark.catalog.refreshTable(spec.name)
@@ -99,7 +107,17 @@ def bulk_load_csv(spark: SparkSession, path: str, spec: TableSpec, root: str) ->
 
 def read_spec_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """Read a warehouse table, typed by its spec."""
-    return spark.read.schema(spec.schema).parquet(table_path(root, spec.name))
+    return spark.read.schema(spec.schema).parquet(table_path(root, spec.name)).select(*spec.columns)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` when it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 # ------------------------------------------------------------------ catalog
