@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import orders as O
 from starhouse.plans import books as B
+from starhouse.plans import orders as O
 from starhouse.plans import exports as X
 from starhouse.plans import models as M
 from starhouse.plans import prices as P
@@ -20,6 +20,12 @@ from starhouse.plans import refresh as R
 from starhouse.plans import sales as S
 from starhouse.plans import scrapes as C
 from starhouse.plans import warehouse as W
+from starhouse.plans.costs import allocate_order_costs as spread_order_costs
+from starhouse.plans.customers import pseudonymize_orders as numbered_orders
+from starhouse.plans.outliers import price_outliers as outlying_prices
+from starhouse.plans.titles import books_bought_together as title_rules
+from starhouse.plans.titles import suggest_title_matches as similar_titles
+from starhouse.plans.trading import arbitrage_backtest as replayed_trades
 from starhouse.session import scratch_dir, warehouse_dir
 from starhouse.sources.raw import Inputs
 from starhouse.sources.tables import replace_table
@@ -420,6 +426,12 @@ def export_scrapes_partitioned(spark: SparkSession, source_dir: str) -> DataFram
     return X.export_and_read_scrapes(scrapes, scratch_dir(spark, "scrape-export"))
 
 
+def pseudonymize_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the order dimension with lasting customer numbers; the register of addresses lies apart."""
+    headers, root = Inputs.read(spark, source_dir).headers, warehouse_dir(spark)
+    return replace_table(numbered_orders(headers, f"{root}/private/customers"), f"{root}/shared", "dim_order")
+
+
 # ------------------------------------------------------------------ books and models
 
 
@@ -447,3 +459,38 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly line revenue with a six-month forecast."""
     i = Inputs.read(spark, source_dir)
     return M.monthly_revenue_forecast(i.lines, i.headers)
+
+
+def book_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and scrapes per work, with one canonical EAN for all its EANs."""
+    return B.resolve_works(Inputs.read(spark, source_dir), f"{warehouse_dir(spark)}/works")
+
+
+def suggest_title_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most similar scraped title for every ordered title that matches none."""
+    i = Inputs.read(spark, source_dir)
+    return similar_titles(i.lines, i.scrapes)
+
+
+def books_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles that are often bought in one order, with support, confidence and lift."""
+    return title_rules(Inputs.read(spark, source_dir).lines)
+
+
+# ------------------------------------------------------------------ trades, outliers, costs
+
+
+def arbitrage_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trades that buying from 1, 2, 3 or 5 euros of margin would have made."""
+    return replayed_trades(Inputs.read(spark, source_dir).scrapes, ["1.00", "2.00", "3.00", "5.00"])
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scraped prices far from the book's usual price."""
+    return outlying_prices(Inputs.read(spark, source_dir).scrapes)
+
+
+def allocate_order_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales row with its exact share of the order's shipping and voucher."""
+    i = Inputs.read(spark, source_dir)
+    return spread_order_costs(W.build_fact_rebuy_sales(i.lines, i.scrapes, i.headers))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions import values as V
+from starhouse.operators.compare import table_differences
 from starhouse.operators.quality import CheckFailed, null_count_report, repeated_keys, row_count_report
 from starhouse.plans import warehouse as W
 from starhouse.schemas import DEC, DIM_BOOK, FACT_SCRAPED_BOOKS, ORDER_OVERVIEWS, WAREHOUSE_TABLES
@@ -319,6 +320,17 @@ def merge_new_books(spark: SparkSession, target: str, batch: DataFrame) -> DataF
     return spark.read.schema(DIM_BOOK.schema).parquet(target)
 
 
+def audit_load(facts: DataFrame, books: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """Where loaded tables differ from a full build over ``scrapes``, per key and column.
+
+    The incremental load keeps what arrived first, so late scrapes can lose there and win in a full build.
+    """
+    compared = table_differences(
+        "fact_scraped_books", facts, W.build_fact_scraped_books(scrapes), "scraped_timestamp", V.time_text("scraped_timestamp")
+    )
+    return compared.unionByName(table_differences("dim_book", books, W.build_dim_book(scrapes), "book_ean", F.col("book_ean")))
+
+
 def backfill_scrape_days(spark: SparkSession, target: str, scrapes: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Rebuild the price fact for scrape dates ``first_day``..``last_day`` from ``scrapes``.
 
