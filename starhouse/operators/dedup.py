@@ -1,17 +1,15 @@
 """Per-key de-duplication and insert-if-absent.
 
-"First row per key wins" is expressed as an aggregate, not a window: the
-rows of a key are reduced with ``min`` over a struct whose leading fields
-encode the tie-break order.  The aggregate runs partially on the map side,
-so a key that holds a third of all rows is first reduced to one row per
-input partition and never lands whole in one task.
+"First row per key wins" is a row number per key, of which only the first is asked for.  Spark
+then drops all but the first row of a key in each input partition before the shuffle, so a key that
+holds a third of all rows never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,12 +39,9 @@ def keep_first_per_key(
     so the result is deterministic.
     """
     others = [c for c in df.columns if c not in keys]
-    ranking = nulls_last_fields([*order, *others])
-    packed = F.struct(*ranking, F.struct(*[F.col(c) for c in others]).alias("row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(k) for k in keys], *[F.col(f"_best.row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    columns = [F.col(c) if isinstance(c, str) else c for c in (*order, *others)]
+    first = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_last() for c in columns])
+    return df.withColumn("_place", F.row_number().over(first)).where("_place <= 1").drop("_place")
 
 
 def insert_if_absent(

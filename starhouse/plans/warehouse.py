@@ -8,8 +8,8 @@ feeds the de-duplication.
 
 Scale notes:
 
-* key conflicts are resolved by ``keep_first_per_key`` (partial ``min`` over
-  a struct), so a hot key is pre-reduced on the map side;
+* key conflicts are resolved by ``keep_first_per_key``, which reduces a hot key
+  before the shuffle;
 * the sales fact links order lines to books through the *distinct*
   (title, EAN) pairs of the scrape history, not through every scrape of a
   title; the result is the same and the join no longer grows with history;
