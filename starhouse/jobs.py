@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse.functions.values import normalized_ean
+from starhouse.operators.lookup import frequent_values
 from starhouse.plans import books as B
 from starhouse.plans import orders as O
 from starhouse.plans import exports as X
@@ -182,18 +184,17 @@ def price_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scrape_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps of more than a week between a book's scrapes."""
-    return P.scrape_coverage_gaps(_obs(spark, source_dir))
+    return P.scrape_coverage_gaps(P.scrape_times(Inputs.read(spark, source_dir).scrapes))
 
 
 def stale_books(spark: SparkSession, source_dir: str) -> DataFrame:
     """Books not scraped in the last 30 days of the history."""
-    return P.stale_books(_obs(spark, source_dir))
+    return P.stale_books(P.scrape_times(Inputs.read(spark, source_dir).scrapes))
 
 
 def scraper_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scraper runs separated by 30 minutes or more without a scrape."""
-    i = Inputs.read(spark, source_dir)
-    return P.scraper_runs(i.scrapes, P.observations(i.scrapes))
+    return P.scraper_runs(P.scrape_times(Inputs.read(spark, source_dir).scrapes))
 
 
 def _priced_sales(i: Inputs) -> DataFrame:
@@ -284,7 +285,8 @@ def flag_arbitrage(spark: SparkSession, source_dir: str) -> DataFrame:
 def scrape_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price observations with book and calendar attributes."""
     s = Inputs.read(spark, source_dir).scrapes
-    return C.scrape_star_view(W.build_fact_scraped_books(s), W.build_dim_book(s))
+    frequent = frequent_values(s, normalized_ean("rebuy_ean"))
+    return C.scrape_star_view(W.build_fact_scraped_books(s), W.build_dim_book(s), frequent)
 
 
 def distinct_time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def observations(scrapes: DataFrame) -> DataFrame:
     return obs.withColumn("day", F.to_date("time"))
 
 
+def scrape_times(scrapes: DataFrame) -> DataFrame:
+    """(time, book, rows): when each book was scraped, and by how many rows.  Prices are not read."""
+    rows = scrapes.select(
+        V.timestamp_value("timestamp", "scraped_books.timestamp").alias("time"), V.normalized_ean("rebuy_ean").alias("book")
+    )
+    return rows.groupBy("time", "book").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read from there.
 
@@ -211,9 +219,9 @@ def price_moving_average(obs: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def scrape_coverage_gaps(obs: DataFrame, min_days: int = 7) -> DataFrame:
+def scrape_coverage_gaps(times: DataFrame, min_days: int = 7) -> DataFrame:
     """Consecutive distinct scrape times of a book more than ``min_days`` apart."""
-    times = materialized(with_hour(obs.select("book", "time").distinct()))
+    times = materialized(with_hour(times.select("book", "time")))
     seq = neighbour_in_sequence(times, ["book"], "hour", ["time"], ["time"], "_prev")
     gap = (epoch_micros("time") - epoch_micros("_prev.time"))
     found = seq.where(F.col("_prev").isNotNull() & (gap > F.lit(min_days * 86_400_000_000)))
@@ -223,9 +231,9 @@ def scrape_coverage_gaps(obs: DataFrame, min_days: int = 7) -> DataFrame:
     )
 
 
-def stale_books(obs: DataFrame, days: int = 30) -> DataFrame:
+def stale_books(times: DataFrame, days: int = 30) -> DataFrame:
     """Books whose latest scrape is more than ``days`` days before the latest scrape overall."""
-    last = obs.groupBy("book").agg(F.max("time").alias("last_scraped"))
+    last = times.groupBy("book").agg(F.max("time").alias("last_scraped"))
     newest = last.agg(F.max("last_scraped").alias("_tmax")).withColumn("_one", F.lit(1))
     joined = last.withColumn("_one", F.lit(1)).join(F.broadcast(newest), "_one")
     age = epoch_micros("_tmax") - epoch_micros("last_scraped")
@@ -235,13 +243,14 @@ def stale_books(obs: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def scraper_runs(scrapes: DataFrame, obs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def scraper_runs(times: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split the history into runs separated by at least ``gap_minutes`` without scrapes.
 
     Run numbering is a running count over the distinct times, split by day;
     rows and books are pre-aggregated per time before joining to their run.
     """
-    times = materialized(with_hour(obs.select("time").distinct()))
+    seen = materialized(times)
+    times = with_hour(seen.groupBy("time").agg(F.sum("rows").alias("_rows")))
     seq = neighbour_in_sequence(times, [], "hour", ["time"], ["time"], "_prev")
     seq = seq.withColumn(
         "_starts",
@@ -251,17 +260,11 @@ def scraper_runs(scrapes: DataFrame, obs: DataFrame, gap_minutes: int = 30) -> D
             1,
         ).otherwise(0),
     )
-    runs = running_total(seq, [], "hour", ["time"], "_starts", "run_no").select("time", "run_no")
-    typed = scrapes.select(
-        V.timestamp_value("timestamp", "scraped_books.timestamp").alias("time"),
-        V.normalized_ean("rebuy_ean").alias("book"),
-    )
-    rows_per_time = typed.groupBy("time").agg(F.count(F.lit(1)).alias("_rows"))
-    books_per_time = typed.select("time", "book").distinct()
-    per_run = runs.join(rows_per_time, "time").groupBy("run_no").agg(
+    runs = running_total(seq, [], "hour", ["time"], "_starts", "run_no").select("time", "run_no", "_rows")
+    per_run = runs.groupBy("run_no").agg(
         F.min("time").alias("run_start"), F.max("time").alias("run_end"), F.sum("_rows").cast("long").alias("scrapes")
     )
-    books = runs.join(books_per_time, "time").groupBy("run_no").agg(F.countDistinct("book").cast("long").alias("books"))
+    books = runs.join(seen, "time").groupBy("run_no").agg(F.countDistinct("book").cast("long").alias("books"))
     return per_run.join(books, "run_no").select(
         F.col("run_no").cast("long"), "run_start", "run_end", "scrapes", "books"
     )

@@ -68,6 +68,12 @@ def stage_scrapes(scrapes: DataFrame, staging_root: str) -> DataFrame:
     return replace_table(typed_staging_scrapes(scrapes), staging_root, "staging_scraped_books")
 
 
+def as_delivered(staged: DataFrame) -> DataFrame:
+    """Staged scrapes with the text columns that the builders convert; typed values are written out again."""
+    text = {c: F.col(c).cast("string") for c, kind in staged.dtypes if kind != "string" and c not in ("landed_at", "date")}
+    return staged.withColumns(text).drop("date")
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -264,16 +270,14 @@ def full_refresh(spark: SparkSession, i: Inputs, root: str) -> RefreshResult:
     """Stage, build, check and atomically publish the warehouse under ``root``.
 
     The order exports and the typed scrape history are staged under
-    ``<root>/staging``; the five tables are built from the staged orders and
-    the scrapes into a new snapshot; NOT NULL and key rules fail the build
+    ``<root>/staging``; the five tables are built from the staged tables into a new snapshot; NOT NULL and key rules fail the build
     itself (strict conversions, repeated order numbers); the snapshot is
     published only when every table has rows.
     """
     staging = f"{root.rstrip('/')}/staging"
     stage_orders(i.lines, i.headers, staging)
-    stage_scrapes(i.scrapes, staging)
     staged = Inputs(
-        scrapes=i.scrapes,
+        scrapes=as_delivered(stage_scrapes(i.scrapes, staging)),
         lines=spark.read.parquet(table_path(staging, "staging_ordered_books")),
         headers=spark.read.parquet(table_path(staging, "staging_order_overview")),
     )
@@ -285,6 +289,13 @@ def full_refresh(spark: SparkSession, i: Inputs, root: str) -> RefreshResult:
     return RefreshResult(snapshot, version, report)
 
 
+def _fingerprint(table: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes, which is the same for equal tables in any order."""
+    columns = [F.col(c) for c in table.columns]
+    digest = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
 def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Copy built tables to a reporting location and switch readers to them at once.
 
@@ -295,9 +306,8 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     snapshot = stage_snapshot(root, tables)
     rows = []
     for name, built in tables.items():
-        copy = spark.read.parquet(table_path(snapshot, name))
-        same = copy.exceptAll(built).limit(1).count() == 0 and built.exceptAll(copy).limit(1).count() == 0
-        rows.append((name, copy.count(), same))
+        copy = _fingerprint(spark.read.parquet(table_path(snapshot, name)))
+        rows.append((name, copy[0], copy == _fingerprint(built)))
     if all(same for _, _, same in rows):
         commit_snapshot(spark, root, snapshot, list(tables))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, content_equal boolean")

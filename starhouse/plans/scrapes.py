@@ -8,10 +8,13 @@ by the grouping key and the counted value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions import values as V
+from starhouse.operators.lookup import spread_lookup
 from starhouse.schemas import DEC, SCRAPE_COLUMNS
 
 ARBITRAGE_THRESHOLD = "3.00"
@@ -143,8 +146,10 @@ def book_attribute_conflicts(scrapes: DataFrame) -> DataFrame:
         "ratings": "rebuy_rating",
         "rating_counts": "rebuy_number_of_ratings",
     }
-    agg = scrapes.groupBy(V.normalized_ean("rebuy_ean").alias("book_ean")).agg(
-        F.count(F.lit(1)).cast("long").alias("scrape_rows"),
+    # each distinct count repeats its input rows, so equal rows are counted first
+    seen = scrapes.groupBy(V.normalized_ean("rebuy_ean").alias("book_ean"), *attrs.values()).agg(F.count(F.lit(1)).alias("_rows"))
+    agg = seen.groupBy("book_ean").agg(
+        F.sum("_rows").cast("long").alias("scrape_rows"),
         *[F.countDistinct(src).cast("long").alias(name) for name, src in attrs.items()],
     )
     conflict = None
@@ -188,10 +193,13 @@ def flag_arbitrage(fact: DataFrame, threshold: str = ARBITRAGE_THRESHOLD) -> Dat
     )
 
 
-def scrape_star_view(fact: DataFrame, dim_book: DataFrame) -> DataFrame:
-    """Each price observation with book attributes and calendar parts; one row per fact."""
+def scrape_star_view(fact: DataFrame, dim_book: DataFrame, frequent: Sequence[str] = ()) -> DataFrame:
+    """Each price observation with book attributes and calendar parts; one row per fact.
+
+    ``frequent`` names the books that hold a large share of the rows.
+    """
     books = dim_book.select(F.col("book_ean").alias("_book"), "title", "categories", "language", "product_form")
-    joined = fact.withColumn("_book", V.normalized_ean("book_ean")).join(books, "_book", "left")
+    joined = spread_lookup(fact.withColumn("_book", V.normalized_ean("book_ean")), books, "_book", frequent, "scraped_timestamp")
     parts = V.calendar_parts("scraped_timestamp")
     return joined.select(
         "scraped_timestamp", "book_ean", "rebuy_price", "momox_price", "is_arbitrage",

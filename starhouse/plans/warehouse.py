@@ -197,7 +197,9 @@ def sales_rows(lines: DataFrame, scrapes: DataFrame, headers: DataFrame, titles:
         "Gutschein_Preis",
         F.lit(True).alias("_has_header"),
     )
-    linked = keyed.join(pairs, "_title", "left").join(
+    # a missing title never matches, so such lines are dealt out by their order instead of meeting in one task
+    keyed = keyed.withColumn("_untitled", F.when(F.col("_title").isNull(), F.xxhash64("Auftragsnummer")).otherwise(0))
+    linked = keyed.join(pairs.withColumn("_untitled", F.lit(0).cast("long")), ["_title", "_untitled"], "left").join(
         header_cols, F.col("Auftragsnummer") == F.col("_order"), "left"
     )
     rows = linked.select(

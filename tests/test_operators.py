@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from compare import as_bag
 from starhouse.operators.asof import latest_up_to_day
 from starhouse.operators.dedup import insert_if_absent, keep_first_per_key
 from starhouse.operators.graph import bipartite_components, connected_components
@@ -117,3 +118,14 @@ def test_connected_components_follow_a_long_chain(spark):
 
 def test_connected_components_of_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_lookup_of_frequent_keys_keeps_every_row_once(spark):
+    from starhouse.operators.lookup import frequent_values, spread_lookup
+
+    rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL ELSE 'k' || id % 900 END AS k")
+    books = spark.createDataFrame([("hot", "A"), ("k1", "B"), (None, "C")], "k string, title string")
+    frequent = frequent_values(rows, F.col("k"))
+    assert frequent == ["hot"]
+    got = spread_lookup(rows, books, "k", frequent, "id")
+    assert as_bag(got.select("id", "k", "title").collect()) == as_bag(rows.join(books, "k", "left").select("id", "k", "title").collect())
