@@ -14,14 +14,18 @@ Two texts are linked when their sets of word shingles overlap by at least
    member that agrees best with the most frequent tokens.
 4. Candidates that hang together are compared on their full sets, which are
    made anew from the texts, and only confirmed links count.
-5. Members of a larger node that are not yet connected with most of it are compared
-   with all its members, and step 4 follows for those they resemble.
+5. In larger nodes, most members of a group of copies now hang together.  Nodes whose members all do are
+   finished.  Where up to ``SIDE`` members stand apart from the rest, these are compared with all others.
+   Nodes with more, such as texts that only share a common passage, branch: tokens that the node
+   selects deal its members to children, each to 1.25 on average, and the same holds for the children.
+   Step 4 follows for all candidates.
 
-So every two classes that share a node are compared, unless links connect them already.
-A tree keeps a pair of similarity s together with probability s^2, whatever the
-size of its group; 12 trees separate a pair at 0.8 fewer than once in 100,000 times, and the margin
-of step 3 rejects fewer than one in 10,000.  Step 5 takes time with the square of
-a node's size only where most members stay unconnected.
+A pair of similarity 0.8 shares one child on average, so its chance to stay together falls only slowly with the
+depth, while texts that share a passage part quickly.  Pairs that an earlier tree compared are not compared again.
+
+A tree puts a pair of similarity s into one node with probability s^2, whatever the
+size of its group; 12 trees separate a pair at 0.8 fewer than once in 100,000 times if its nodes
+need not branch, and the margin of step 3 rejects fewer than one in 10,000.
 
 Defined results: a null or empty text, or one of white space only, has no
 shingles and is linked with nothing.  A text with fewer words than a shingle
@@ -33,6 +37,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +53,10 @@ from starhouse.session import checkpoint_dir, free_unused_files, scratch_dir
 CLUSTER_SIZE = 200
 #: Hash functions whose tokens lead to the node of a tree.
 STEPS = 2
-#: Members on each side of a comparison between blocks of a crowded node.
+#: Members on each side of a comparison between blocks of a crowded node; with more members apart, a node branches.
 SIDE = 1000
+#: Levels after which nodes that branching does not shrink are compared whole.
+DEEPEST = 12
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -239,9 +246,9 @@ def _linker(percent: int) -> Callable[[Batches], Batches]:
 
 
 def _nodes(classes: DataFrame, trees: int) -> DataFrame:
-    """Rows (cell, id, size): the nodes of all trees that hold more than one class."""
+    """Rows (cell, tree, id, size): the nodes of all trees that hold more than one class."""
     cells = F.array(*[F.xxhash64(F.lit(t), F.slice("tokens", t * STEPS + 1, STEPS)) for t in range(trees)])
-    rows = classes.select("id", F.explode(cells).alias("cell"))
+    rows = classes.select("id", F.posexplode(cells).alias("tree", "cell"))
     sizes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
     return rows.join(sizes.where("size > 1").checkpoint(), "cell").checkpoint()
 
@@ -272,25 +279,68 @@ def _blocks(crowded: DataFrame, leaf_size: int) -> DataFrame:
     return dealt.select(cell, "id").unionByName(hubs.select(cell, "id"))
 
 
-def _open_pairs(crowded: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows (cell, id, component, apart, marks) that bring members apart from most of their node together with all members."""
-    members = crowded.join(found, "id", "left").select("cell", "id", F.coalesce("component", "id").alias("component"), "marks").checkpoint()
+def _standing(members: DataFrame) -> DataFrame:
+    """Rows (cell, most, size, apart) for nodes of several components: the largest one, and how many members are not in it."""
     parts = members.groupBy("cell", "component").agg(F.count(F.lit(1)).alias("rows"))
     nodes = parts.groupBy("cell").agg(F.sum("rows").alias("size"), F.max(F.struct("rows", "component")).alias("most"))
-    down, across = F.ceil((F.col("size") - F.col("most.rows")) / SIDE), F.ceil(F.col("size") / SIDE)
-    nodes = nodes.where("size > most.rows").select("cell", F.col("most.component").alias("most"), down.alias("down"), across.alias("across"))
-    members = members.join(nodes.checkpoint(), "cell")
+    apart = F.col("size") - F.col("most.rows")
+    return nodes.where("size > most.rows").select("cell", F.col("most.component").alias("most"), "size", apart.alias("apart"))
+
+
+def _branched(members: DataFrame, functions: int) -> DataFrame:
+    """Deal the members of each node to children by one selected token, and in every fourth node by another one too."""
+    first, second = (F.pmod(F.xxhash64("cell", F.lit(k)), F.lit(functions)).cast("int") for k in (1, 2))
+    chosen = F.when(F.pmod(F.xxhash64("cell", F.lit(3)), F.lit(4)) == 0, F.array_distinct(F.array(first, second))).otherwise(F.array(first))
+    rows = members.withColumn("token", F.explode(chosen))
+    child = F.xxhash64("cell", "token", F.substring(F.col("marks"), F.col("token") + 1, F.lit(1)))
+    return rows.withColumn("cell", child).drop("token")
+
+
+def _open_members(nodes: DataFrame, marks: DataFrame, found: DataFrame, leaf_size: int, trees: int, functions: int) -> DataFrame:
+    """Rows (cell, tree, id, component, marks, compared, most, size, apart): nodes in which members are still to be compared.
+
+    ``compared`` holds, for each tree, the node that compares a class with all others in it.
+    """
+    component = F.coalesce("component", "id").alias("component")
+    crowded = nodes.where(F.col("size") > leaf_size).drop("size")
+    members = _stored(crowded.join(found, "id", "left").select("cell", "tree", "id", component))
+    standing = _stored(_standing(members))
+    split = standing.where(F.col("apart") > SIDE).select("cell")
+    own = nodes.join(split, "cell", "left_anti").join(members.select("id").distinct(), "id", "left_semi")
+    own = own.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("tree", "cell"))).alias("own"))
+    compared = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("own", t), F.xxhash64("id", t)))
+    known = members.join(standing.select("cell"), "cell", "left_semi").join(marks, "id").join(own, "id", "left")
+    members = _stored(known.withColumn("compared", compared).drop("own"))
+    ready = []
+    for level in range(DEEPEST + 1):
+        placed = members.join(standing, "cell")
+        ready.append(placed.where(F.col("apart") <= SIDE) if level < DEEPEST else placed)
+        crowds = standing.where(F.col("apart") > SIDE)
+        if level == DEEPEST or crowds.isEmpty():
+            break
+        members = _stored(_branched(members.join(crowds.select("cell"), "cell", "left_semi"), functions))
+        standing = _stored(_standing(members))
+    return reduce(DataFrame.unionByName, ready)
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Rows (cell, id, component, apart, marks, tree, compared) that bring members apart from most of their node together with all members."""
+    members = members.withColumns({"down": F.ceil(F.col("apart") / SIDE), "across": F.ceil(F.col("size") / SIDE)})
 
     def dealt(rows: DataFrame, own: str, other: str, apart: bool) -> DataFrame:
         at = F.pmod(F.xxhash64("id", "cell"), own).alias(own)
-        rows = rows.select("cell", "id", "component", "marks", at, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
-        return rows.select(F.xxhash64("cell", "down", "across").alias("cell"), "id", "component", F.lit(apart).alias("apart"), "marks")
+        kept = ["cell", "id", "component", "marks", "tree", "compared"]
+        rows = rows.select(*kept, at, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        return rows.select(F.xxhash64("cell", "down", "across").alias("cell"), "id", "component", F.lit(apart).alias("apart"), *kept[3:])
 
     return dealt(members.where("component != most"), "down", "across", True).unionByName(dealt(members, "across", "down", False))
 
 
 def _pair_comparer(least: float) -> Callable[[Batches], Batches]:
-    """Compare the members that are apart with the others of their cell, but for those of their own component."""
+    """Compare the members that are apart with the others of their cell.
+
+    Those of their own component are left out, and those that an earlier tree compared them with.
+    """
 
     def rows(batches: Batches) -> Iterator[tuple[int, list, np.ndarray]]:
         for cell, table in _groups(batches):
@@ -298,10 +348,13 @@ def _pair_comparer(least: float) -> Callable[[Batches], Batches]:
             component = table.column(2).combine_chunks().dictionary_encode().indices.to_numpy()
             apart = table.column(3).to_numpy()
             left, right = np.flatnonzero(apart), np.flatnonzero(~apart)
+            tree, seen = table.column(5)[0].as_py(), np.array(table.column(6).to_pylist())
             equal = np.zeros((len(left), len(right)), np.uint16)
             for a, b in zip(marks[left].T.copy(), marks[right].T.copy(), strict=True):
                 equal += a[:, None] == b
             close = (equal >= least * marks.shape[1]) & (component[left][:, None] != component[right])
+            for earlier in seen.T[:tree]:
+                close &= earlier[left][:, None] != earlier[right]
             half = CLUSTER_SIZE // 2
             for i in range(0, len(left), half):
                 for j in range(0, len(right), half):
@@ -352,7 +405,7 @@ def near_duplicates(
     words: int = 5,
     percent: int = 80,
     trees: int = 12,
-    functions: int = 96,
+    functions: int = 256,
     leaf_size: int = 100,
 ) -> DataFrame:
     """One row per row of ``docs``: ``(id, n_shingles, component)``.
@@ -383,7 +436,8 @@ def near_duplicates(
     found = connected_components(links, "id", "hub").withColumnRenamed("node", "id")
     if some_crowded:
         free_unused_files(docs.sparkSession)
-        pairs = _open_pairs(crowded, _stored(found)).repartition("cell").sortWithinPartitions("cell")
+        members = _open_members(nodes, marks, _stored(found), leaf_size, trees, functions)
+        pairs = _open_pairs(members).repartition("cell").sortWithinPartitions("cell")
         more = _confirmed(_stored(pairs.mapInArrow(_pair_comparer(least), stars)), texts, words, percent)
         found = connected_components(links.unionByName(more), "id", "hub").withColumnRenamed("node", "id")
     known = classes.select("set_key", "id").join(found, "id", "left")
