@@ -62,6 +62,49 @@ def test_lm_scores_separate_the_corpora(spark):
     assert got[900] == 0
 
 
+def test_lm_losses_equal_a_plain_computation(spark, monkeypatch):
+    import math
+    from collections import Counter
+
+    from starhouse.llm import lm_scoring
+
+    monkeypatch.setattr(lm_scoring, "SHARE_BYTES", 700)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(lm_scoring, "GATHERED", 50)
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abc é漢", k=rng.randrange(7))) for _ in range(60)] + ["".join(rng.choices("abC ", k=450)), "", None, "abc", "abc"]
+    rows = [*enumerate(texts), (None, "no id"), (3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = {*range(0, 60, 3), 60}
+    got = cross_entropy_difference(docs, spark.createDataFrame([(i,) for i in [*target, 0, 999, None]], "doc_id long")).collect()
+
+    spelled = [(i, (t or "").lower().encode()) for i, t in rows]
+    counts = {True: Counter(), False: Counter()}
+    contexts = {True: Counter(), False: Counter()}
+    for i, text in spelled:
+        padded = b"\xff" * 4 + text
+        for at in range(4, len(padded)):
+            for n in range(5):
+                counts[i in target][padded[at - n : at + 1]] += 1
+                contexts[i in target][n, padded[at - n : at]] += 1
+    size = len({b for _, text in spelled for b in text})
+
+    def loss(text, kind):
+        padded, total = b"\xff" * 4 + text, 0.0
+        for at in range(4, len(padded)):
+            p = 1 / size
+            for n in range(5):
+                p = (counts[kind][padded[at - n : at + 1]] + 4 * p) / (contexts[kind][n, padded[at - n : at]] + 4)
+            total -= math.log(p)
+        return total / max(len(text), 1)
+
+    want = sorted((i or -1, len(t), loss(t, True), loss(t, False)) for i, t in spelled)
+    found = sorted((r.id or -1, r.n_tokens, r.target_loss, r.background_loss) for r in got)
+    assert np.allclose(want, found)
+    assert {r.score for r in cross_entropy_difference(docs, docs.limit(0)).collect()} == {0.0}
+    assert cross_entropy_difference(docs.limit(0), docs).count() == 0
+
+
 def test_surrogates_hide_and_stay_distinct(spark):
     # made-up personal data
     text = "Mr. Smith (john.smith@mail.example, +1 (555) 010-0199) met John SMITH at 10.1.2.3 with 4111 1111 1111 1111."
