@@ -8,7 +8,7 @@ merge and their place, so the root names the leftmost merge of the lowest rank.
 merge changes three leaves, and their paths to the root; a word of n bytes takes
 n log n steps at most, however long it is.
 
-Words repeat, so a process remembers the ids of those it met last, up to a fixed number.
+Words repeat, so a process remembers the ids of short ones that it met last, up to a fixed number.
 
 Defined results: a null or empty text, or one of white space only, has no ids and
 decodes to an empty text.  Strings of the special tokens count as those tokens.
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REMEMBERED = 120_000
+REMEMBERED_LENGTH = 64
 PART_BYTES = 1 << 21
 SPACES = regex.compile(r"\s+")
 CONTROLS = regex.compile(r"[\x1c-\x1f]")
@@ -101,13 +102,15 @@ class Merges:
 
 
 class Remembered(dict):
-    """Results of ``make`` by key: the last ``size`` or more, up to twice as many."""
+    """Results of ``make`` by key: the last ``size`` or more, up to twice as many; long keys are made anew each time."""
 
     def __init__(self, make: Callable[[str], bytes], size: int = REMEMBERED) -> None:
         super().__init__()
         self.make, self.size, self.older = make, size, {}
 
     def __missing__(self, key: str) -> bytes:
+        if len(key) > REMEMBERED_LENGTH:
+            return self.make(key)
         value = self.older.get(key)
         if value is None:
             value = self.make(key)

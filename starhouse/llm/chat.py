@@ -6,7 +6,7 @@ their reach: after k joins every message knows its ancestors up to 2^k steps awa
 a thread of a thousand replies takes ten joins.
 
 A turn is written as ``<turn role>``, a line feed, the text, ``</turn>`` and a line feed.  A
-backslash goes before every backslash, ``<`` and ``#`` of a role or text, so no text can
+backslash goes before every backslash, ``<``, ``>`` and ``#`` of a role or text, and before a line feed in a role, so no text can
 end a turn, open another or imitate a heading, and reading back is exact.
 
 The loss mask holds the spans, in characters of the formatted text, that a model is
@@ -14,8 +14,8 @@ trained on: the texts of the assistant.
 
 Defined results: null texts and roles count as empty.  A message that replies to
 itself, to none, or to an id that is missing starts a tree.  Messages in a ring have no
-root and belong to no conversation.  Of repeated ids, each row is a message of its own
-with the same replies.
+root and belong to no conversation.  Rows with one id are one message with several turns, in
+the order of role and text, so none is lost.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     """
     checkpoint_dir(messages.sparkSession)
     paths = reply_paths(messages)
-    role, text = escaped(F.col("role")), escaped(F.col("text"))
+    role, text = F.regexp_replace(escaped(F.col("role")), "\n", "\\\\\n"), escaped(F.col("text"))
     turn = F.struct(
         F.concat(F.lit("<turn "), role, F.lit(">\n")).alias("head"),
         F.concat(text, F.lit("</turn>\n")).alias("body"),
@@ -110,7 +110,10 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     ways = paths.join(turns, "node")
     scored = ways.groupBy("tree", "leaf").agg(F.coalesce(F.avg("score"), F.lit(0.0)).alias("score"))
     ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")))
-    chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
+    chosen = ranked
+    if branches is not None:
+        chosen = ranked.where(F.col("rank") <= branches).checkpoint()
+        ways = ways.join(chosen.select("leaf"), "leaf", "left_semi")
 
     rows = ways.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct((-F.col("distance")).alias("at"), "turn"))).alias("turns"))
     start = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))

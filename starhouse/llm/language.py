@@ -57,22 +57,28 @@ def _letters() -> np.ndarray:
     return np.where([chr(i).isalpha() for i in range(0x110000)], script, 0).astype(np.uint8)
 
 
-def _pieces(texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
-    """Group (row, offset, text) to a million characters or so; longer texts are cut behind a blank."""
+def _groups(texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
+    """Group whole texts, as (row, text), to a million characters or so."""
     group, size = [], 0
     for row, text in enumerate(texts):
-        text, at = text.as_py() or "", 0
-        while at < len(text):
-            end = len(text) if len(text) - at <= PART else text.rfind(" ", at + 1, at + PART) + 1 or at + PART
-            group.append((row, at, text[at:end]))
-            size, at = size + end - at, end
-            if size >= PART:
-                yield group
-                group, size = [], 0
+        group.append((row, text.as_py() or ""))
+        size += len(group[-1][1])
+        if size >= PART:
+            yield group
+            group, size = [], 0
     if group:
         yield group
 
 
+def _pieces(text: str) -> Iterator[tuple[int, str]]:
+    """Cut a long text behind a blank near every million characters: (offset, piece)."""
+    at = 0
+    while at < len(text):
+        end = len(text) if len(text) - at <= PART else text.rfind(" ", at + 1, at + PART) + 1 or at + PART
+        yield at, text[at:end]
+        at = end
+
+
 @dataclass
 class Words:
     """Words of some texts: where they start, how long they are, and the trigram slot of each letter."""
@@ -108,8 +114,8 @@ def _count(batches: Batches) -> Batches:
     totals: dict[str, list[np.ndarray]] = {}
     for batch in batches:
         langs = batch.column(0).to_pylist()
-        for group in _pieces(batch.column(1)):
-            for row, _, text in group:
+        for row, whole in enumerate(batch.column(1)):
+            for _, text in _pieces(whole.as_py()):
                 words = _words(_lowered(text))
                 counts = totals.setdefault(langs[row], [np.zeros(1 << SLOT_BITS, np.int64), np.zeros(len(SCRIPTS), np.int64)])
                 counts[0] += np.bincount(words.slots, minlength=1 << SLOT_BITS)
@@ -161,6 +167,15 @@ class LanguageModel:
     def word_scores(self, words: Words) -> np.ndarray:
         return np.add.reduceat(self.slots[words.slots], words.first_letter, axis=0) + self.scripts[words.scripts]
 
+    def scored_words(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and scores of every word of a text; only its trigrams are worked out piece by piece."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(self.languages)), np.float32))]
+        for at, piece in _pieces(text):
+            words = _words(_lowered(piece))
+            if len(words.starts):
+                found.append((words.starts + at, words.lengths, self.word_scores(words)))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
     def label(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Return ``(id, lang, score, spans)``; ``score`` is the share of letters in spans of ``lang``.
 
@@ -177,21 +192,17 @@ def _labeller(model: LanguageModel) -> Callable[[Batches], Batches]:
         for batch in batches:
             letters = np.zeros((batch.num_rows, len(model.languages) or 1))
             spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for group in _pieces(batch.column(1)) if model.languages else []:
-                found = [(row, offset, words) for row, offset, text in group if len((words := _words(_lowered(text))).starts)]
-                if not found:
-                    continue
-                paths = best_path([model.word_scores(words) for _, _, words in found], SWITCH)
-                for (row, offset, words), path in zip(found, paths, strict=True):
-                    letters[row] += np.bincount(path, words.lengths, len(model.languages))
+            for group in _groups(batch.column(1)) if model.languages else []:
+                found = [(row, *words) for row, text in group if len((words := model.scored_words(text))[0])]
+                paths = best_path([scores for *_, scores in found], SWITCH) if found else []
+                for (row, starts, lengths, _), path in zip(found, paths, strict=True):
+                    letters[row] = np.bincount(path, lengths, len(model.languages))
                     cuts = np.flatnonzero(np.diff(path, prepend=-1))
-                    ends = (words.starts + words.lengths)[np.append(cuts[1:], len(path)) - 1]
-                    for lang, start, end in zip(path[cuts], words.starts[cuts], ends, strict=True):
-                        name, previous = model.languages[lang], spans[row][-1] if spans[row] else None
-                        if previous and previous["lang"] == name:
-                            previous["end"] = int(end) + offset
-                        else:
-                            spans[row].append({"lang": name, "start": int(start) + offset, "end": int(end) + offset})
+                    ends = (starts + lengths)[np.append(cuts[1:], len(path)) - 1]
+                    spans[row] = [
+                        {"lang": model.languages[lang], "start": start, "end": end}
+                        for lang, start, end in zip(path[cuts], starts[cuts].tolist(), ends.tolist(), strict=True)
+                    ]
             total, top = letters.sum(axis=1), letters.argmax(axis=1)
             langs = [model.languages[i] if n else "und" for i, n in zip(top, total, strict=True)]
             columns = [batch.column(0), pa.array(langs), pa.array(letters.max(axis=1) / np.maximum(total, 1)), pa.array(spans, kind)]

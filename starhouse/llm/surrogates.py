@@ -1,8 +1,10 @@
 """Replace personal data in texts by surrogates of the same kind.
 
-Found are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers, long
-hexadecimal secrets, and names of persons (a form of address or a known given
-name, then a capitalised word).  A surrogate is drawn from a keyed hash of the
+Found are e-mail addresses, phone numbers, IPv4 addresses, payment card and bank account (IBAN)
+numbers, long hexadecimal secrets, and names of persons: a form of address or a known given
+name, then a capitalised word.  Once a document names a person so, every other capitalised
+mention of that name in it counts too.  Numbers are compared without blanks and signs, so one
+number has one surrogate however it is written.  A surrogate is drawn from a keyed hash of the
 entity, so one entity has one surrogate in all documents, and nobody without the key can
 link the two.  It keeps the format: lengths, separators, capitals, the check digit
 of a card; for names, also the gender and the script.
@@ -43,6 +45,9 @@ GIVEN_NAMES = {
 GENDER_OF_TITLE = {word: gender for gender, words in TITLES.items() for word in words.split()}
 GENDER_OF_NAME = {word: gender for gender, words in GIVEN_NAMES.items() for word in words.split()}
 
+#: Forms of address of a language that writes nouns with capitals, so that a second capitalised word may be no name.
+NOUNS_TOO = {"herr", "frau"}
+
 #: Consonants, vowels and the endings of male and female given names in each script.
 SOUNDS = {
     "latin": ("bdfgklmnprstv", "aeiou", {"m": "o", "f": "a", "": "er"}),
@@ -54,10 +59,13 @@ PATTERN = regex.compile(
     r"(?P<email>[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+)"
     r"|(?<![\p{N}.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\p{N})"
     r"|(?<![\p{L}\p{N}])(?P<secret>(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,128})(?![\p{L}\p{N}])"
+    r"|(?<![\p{L}\p{N}])(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)(?![\p{L}\p{N}])"
     r"|(?<!\p{N})(?P<card>\d(?:[ -]?\d){12,18})(?!\p{N})"
     r"|(?<![\p{L}\p{N}])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d(?:[ .-]?\d){5,11}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\p{N})"
 )
 NAMES = regex.compile(r"(?<!\p{L})(?P<first>\p{Lu}\p{L}+)\.? (?P<second>\p{Lu}\p{L}+)(?: (?P<third>\p{Lu}\p{L}+))?")
+CAPITALISED = regex.compile(r"(?<!\p{L})\p{Lu}\p{L}+")
+SEPARATORS = regex.compile(r"[^\p{L}\d+]+")
 SIGNS = regex.compile(r"[@\d]")
 
 Batches = Iterator[pa.RecordBatch]
@@ -79,19 +87,25 @@ def find_entities(text: str) -> list[Entity]:
     if SIGNS.search(text):
         for m in PATTERN.finditer(text):
             value = m[0].lower() if m.lastgroup in ("email", "secret") else m[0]
+            if m.lastgroup in ("iban", "card", "phone"):
+                value = SEPARATORS.sub("", value)
             found.append(Entity(m.start(), m.end(), m.lastgroup, value))
-    taken = [(e.start, e.end) for e in found]
-    for m in NAMES.finditer(text):
+    taken, names = {i for e in found for i in range(e.start, e.end)}, {}
+    for m in NAMES.finditer(text, overlapped=True):
         first = m["first"].lower()
         if first in GENDER_OF_TITLE:
-            given = m["third"] and m["second"].lower() in GENDER_OF_NAME
-            parts = [("second", GENDER_OF_TITLE[first] if given or m["third"] else "")] + [("third", "")] * bool(m["third"])
+            full = m["third"] and (first not in NOUNS_TOO or m["second"].lower() in GENDER_OF_NAME)
+            parts = [("second", GENDER_OF_TITLE[first]), ("third", "")] if full else [("second", "")]
         elif first in GENDER_OF_NAME:
             parts = [("first", GENDER_OF_NAME[first]), ("second", "")]
         else:
             continue
-        if not any(a < m.end() and m.start() < b for a, b in taken):
-            found += [Entity(*m.span(part), f"name{gender}", m[part].lower()) for part, gender in parts]
+        for part, gender in parts:
+            if m.start(part) not in taken:
+                names.setdefault(m[part].lower(), f"name{gender}")
+    for m in CAPITALISED.finditer(text) if names else ():
+        if (value := m[0].lower()) in names and m.start() not in taken:
+            found.append(Entity(*m.span(), names[value], value))
     return sorted(found, key=lambda e: e.start)
 
 
@@ -111,6 +125,18 @@ def _same_format(text: str, draws: Iterator[int]) -> str:
     return "".join(str(next(draws) % 10) if c.isdigit() else letters[next(draws) % 26] if c.isalpha() else c for c in text)
 
 
+def _iban(country: str, account: str) -> str:
+    """An account number with its check digits."""
+    digits = "".join(str(int(c, 36)) for c in f"{account}{country}00".upper())
+    return f"{country}{98 - int(digits) % 97:02}{account}"
+
+
+def _laid_out(made: str, original: str) -> str:
+    """The characters of a number without separators, set as the original is."""
+    signs = iter(made)
+    return "".join(c if SEPARATORS.match(c) else next(signs) for c in original)
+
+
 def _luhn(digits: str) -> int:
     """The check sum of a card number; 0 for a valid one."""
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
@@ -139,13 +165,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             made = ".".join(str(1 + next(draws) % 254) for _ in range(4))
         elif kind == "secret":
             made = "".join("0123456789abcdef"[next(draws) % 16] for _ in value)
+        elif kind == "iban":
+            made = _iban(value[:2], _same_format(value[4:], draws).upper())
         elif kind == "card":
             made = _same_format(value, draws)
             if _luhn("".join(filter(str.isdigit, value))) == 0:
                 made = made[:-1] + "0"
                 made = made[:-1] + str(-_luhn("".join(filter(str.isdigit, made))) % 10)
         else:
-            kept = regex.match(r"\+\d{1,3}(?=\D)|", value).end()
+            # the country: one digit for zones 1 and 7, two or more for others
+            kept = regex.match(r"\+(?:[17]|\d\d)|", value).end()
             made = value[:kept] + _same_format(value[kept:], draws)
         if made != value:
             return made
@@ -198,6 +227,8 @@ def _replacer(key: bytes) -> Callable[[Batches], Batches]:
             original = text[e.start : e.end]
             if e.kind.startswith("name"):
                 made = made.upper() if original.isupper() else made.capitalize()
+            elif e.kind in ("iban", "card", "phone"):
+                made = _laid_out(made, original)
             elif e.kind == "secret" and original.isupper():
                 made = made.upper()
             parts += [text[at : e.start], made]

@@ -1,9 +1,10 @@
 """Store the token ids of documents in order, in compressed and checksummed blocks.
 
 Documents are range-partitioned by id, so the files follow each other in ascending order.
-A block holds whole documents, ``BLOCK_IDS`` ids or one document if that is longer, and is
-one row of a Parquet folder: its part, its number there, the ids and lengths of its
-documents, and the bytes that ``coder`` makes.  Any block can be read on its own.
+A row of the Parquet folder holds whole documents with ``BLOCK_IDS`` ids or more: its part, its
+number there, the ids and lengths of its documents, and one or several blocks that ``coder``
+makes.  A long document runs on over many blocks, so none has more than twice ``BLOCK_IDS`` ids.
+Any row can be read on its own.
 
 Each document ends with ``end_id``.  A null or empty text is that id alone.  Documents
 without an id come first, and rows that repeat an id follow each other.
@@ -41,13 +42,15 @@ def _writer(definition: str, end_id: int) -> Callable[[Batches], Batches]:
 
         def coded() -> pa.RecordBatch:
             nonlocal number
-            data = encode_blocks(blocks)
+            flat = [b for row in blocks for b in row]
+            stored = iter([x for lo in range(0, len(flat), TOGETHER) for x in encode_blocks(flat[lo : lo + TOGETHER])])
+            data = [[next(stored) for _ in row] for row in blocks]
             columns = [
                 pa.array([part] * len(data), pa.int32()),
                 pa.array(range(number, number + len(data)), pa.int32()),
                 pa.array([d for d, _ in docs], pa.list_(id_type)),
                 pa.array([n for _, n in docs], pa.list_(pa.int64())),
-                pa.array(data, pa.binary()),
+                pa.array(data, pa.list_(pa.binary())),
             ]
             number += len(data)
             blocks.clear()
@@ -55,7 +58,8 @@ def _writer(definition: str, end_id: int) -> Callable[[Batches], Batches]:
             return pa.RecordBatch.from_arrays(columns, ["part", "block", "doc_ids", "lengths", "data"])
 
         def close() -> None:
-            blocks.append(np.concatenate(ids))
+            row = np.concatenate(ids)
+            blocks.append(np.array_split(row, -(-len(row) // (2 * BLOCK_IDS))))
             docs.append((list(keys), list(lengths)))
             for x in (ids, keys, lengths):
                 x.clear()
@@ -74,7 +78,7 @@ def _writer(definition: str, end_id: int) -> Callable[[Batches], Batches]:
                     lengths.append(len(ids[-1]))
                     if sum(lengths) >= BLOCK_IDS:
                         close()
-                    if len(blocks) == TOGETHER:
+                    if sum(map(len, blocks)) >= TOGETHER:
                         yield coded()
         if ids:
             close()
@@ -89,28 +93,27 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
     rows = rows.select(F.spark_partition_id().alias("part"), "id", "text")
-    schema = f"part int, block int, doc_ids array<{kind}>, lengths array<long>, data binary"
+    schema = f"part int, block int, doc_ids array<{kind}>, lengths array<long>, data array<binary>"
     rows.mapInArrow(_writer(definition, end_id), schema).write.parquet(path)
 
 
 def _read(batches: Batches) -> Batches:
-    """Map blocks to their documents: (part, block, at, id, ids)."""
+    """Map rows (start, doc_ids, lengths, data) to their documents: (id, start, ids)."""
     for batch in batches:
         for lo in range(0, batch.num_rows, TOGETHER):
             rows = batch.slice(lo, TOGETHER)
-            blocks = decode_blocks(rows.column(4).to_pylist())
-            for i, ids in enumerate(blocks):
-                keys, lengths = rows.column(2)[i].values, rows.column(3)[i].as_py()
-                bounds = np.cumsum([0, *lengths])
+            data = rows.column(3).to_pylist()
+            flat = [b for row in data for b in row]
+            blocks = iter([x for at in range(0, len(flat), TOGETHER) for x in decode_blocks(flat[at : at + TOGETHER])])
+            for i, stored in enumerate(data):
+                ids = np.concatenate([next(blocks) for _ in stored])
+                bounds = np.cumsum([0, *rows.column(2)[i].as_py()])
                 columns = [
-                    pa.array([rows.column(0)[i].as_py()] * len(keys), pa.int32()),
-                    pa.array([rows.column(1)[i].as_py()] * len(keys), pa.int32()),
-                    pa.array(range(len(keys)), pa.int32()),
-                    keys,
-                    pa.array(bounds[:-1]),
+                    rows.column(1)[i].values,
+                    pa.array(bounds[:-1] + rows.column(0)[i].as_py()),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "at", "id", "before", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "ids"])
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -124,8 +127,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     first = spark.createDataFrame([(p["part"], o) for p, o in zip(parts, offsets, strict=False)], "part int, first long")
     at = F.sum("size").over(Window.partitionBy("part").orderBy("block")) - F.col("size") + F.col("first")
     starts = sizes.join(F.broadcast(first), "part").select("part", "block", at.alias("start"))
-    docs = blocks.mapInArrow(_read, f"part int, block int, at int, id {kind}, before long, ids array<int>")
-    return docs.join(starts, ["part", "block"]).select("id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    placed = blocks.join(starts, ["part", "block"]).select("start", "doc_ids", "lengths", "data")
+    return placed.mapInArrow(_read, f"id {kind}, start long, ids array<int>")
 
 
 @F.arrow_udf(LongType())

@@ -147,3 +147,71 @@ def test_an_edited_copy_is_found_beside_an_exact_one(spark):
     docs = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(edited))], "doc_id long, text string")
     known = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
     assert sorted((r.id, r.item) for r in contaminated(docs, known).collect()) == [(0, 5), (1, 5)]
+
+
+def test_words_in_quotes_other_scripts_and_long_runs_are_found(spark):
+    chinese = "今天天气很好我们一起去公园散步吧"
+    words = [f"term{i}" for i in range(200)]
+    items = [(1, chinese), (2, " ".join(words[:12])), (3, " ".join(words))]
+    texts = [f"前面{chinese}后面", " ".join(f"“{w}”" for w in words[:12]), " ".join(["x", *words[100:160], "y"]), " ".join(words[100:140])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.id, r.item) for r in got.collect()) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_common_phrases_still_lead_to_their_items(spark):
+    # all items open with the same nine words; the short one holds nothing else
+    opening = "which of the following statements about this text is"
+    items = [(i, f"{opening} a{i} b{i} c{i} d{i} e{i} f{i}") for i in range(80)] + [(900, opening)]
+    texts = {1: items[3][1], 2: f"so {items[70][1]} then", 3: opening, 4: "of the following kind"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = contaminated(docs, spark.createDataFrame(items, "item_id long, text string"), min_score=0.9)
+    assert sorted((r.id, r.item) for r in got.collect()) == [(1, 3), (1, 900), (2, 70), (2, 900), (3, 900)]
+
+
+def test_passages_equal_aligning_every_pair(spark):
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(300)}" for _ in range(rng.randrange(12, 40))] for _ in range(30)]
+    texts = []
+    for i in range(60):
+        copy = [w if rng.random() > 0.15 else "changed" for w in items[i % 30]]
+        texts.append([f"w{rng.randrange(300)}" for _ in range(30)] + copy * (i % 3 > 0) + ["end"])
+    number = {w: k for k, w in enumerate({w for t in items + texts for w in t})}
+    coded = [[np.array([number[w] for w in t]) for t in side] for side in (texts, items)]
+    want = {(i, j) for i, t in enumerate(coded[0]) for j, item in enumerate(coded[1]) if alignment_score(item, t) >= 0.5}
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(x)], f"{c} long, text string") for x, c in ((texts, "doc_id"), (items, "item_id"))]
+    got = {(r.id, r.item) for r in contaminated(*tables).collect()}
+    assert got <= want and len(got) >= 0.9 * len(want) > 30
+
+
+def test_long_texts_keep_their_language_across_pieces(spark, monkeypatch):
+    from starhouse.llm import language
+
+    rows = [(i, t, lang) for lang, ts in (("aa", _words(4, 40, "abcde")), ("zz", _words(5, 40, "vwxyz"))) for i, t in enumerate(ts)]
+    model = train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    text = " ".join(t for _, t, _ in rows)
+    whole = model.scored_words(text)
+    monkeypatch.setattr(language, "PART", 100)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, model.scored_words(text), strict=True))
+
+
+def test_names_and_numbers_leave_no_trace(spark):
+    # made-up persons and numbers
+    texts = {
+        1: "Mr. Smith came home. Later Smith left again.",
+        2: "Herr Müller Kaffee trinkt",
+        3: "Mr. Yusuf Demir called; DEMIR was late.",
+        4: "Card 4111 1111 1111 1111 or 4111-1111-1111-1111, phone +1 (555) 010-0199 or +15550100199.",
+        5: "Pay to DE89 3704 0044 0532 0130 00 or DE89370400440532013000.",
+        6: "Frau Müller",
+    }
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.id: r.text for r in replace_entities(docs, b"key").collect()}
+    assert "smith" not in got[1].lower() and got[1].split()[1].strip(".") == got[1].split()[5]
+    assert got[2].endswith(" Kaffee trinkt") and got[2].split()[1] == got[6].split()[1] != "Müller"
+    assert not {"yusuf", "demir"} & set(got[3].lower().replace(";", " ").split())
+    digits = ["".join(filter(str.isdigit, x)) for x in got[4].replace("or", ",").split(",")]
+    assert digits[0] == digits[1] != "4111" * 4 and digits[2] == digits[3] != "15550100199"
+    first, second = got[5].removeprefix("Pay to ").removesuffix(".").split(" or ")
+    assert first.replace(" ", "") == second != "DE89370400440532013000"
+    assert int("".join(str(int(c, 36)) for c in second[4:] + second[:4])) % 97 == 1

@@ -69,3 +69,23 @@ def test_reply_trees_rank_branches(spark):
     (span,) = got[2].loss_mask
     assert got[2].formatted[span.start : span.end] == "a\\<b"
     assert {r.leaf for r in format_conversations(messages, branches=1).collect()} == {4}
+
+
+def test_roles_with_line_feeds_read_back(spark):
+    # made-up turns
+    rows = [(1, 1, None, "us\ner", "a", 0.0), (1, 2, 1, "x>\\\n", "b\n", 0.0), (1, 2, 1, "assistant", "c", 0.0)]
+    messages = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
+    (row,) = format_conversations(messages, branches=1).collect()
+    assert {(t.role, t.text) for t in parse(row.formatted)} == {(r[3], r[4]) for r in rows}
+
+
+def test_long_documents_run_on_over_blocks(spark, tmp_path, monkeypatch):
+    from starhouse.llm import token_files
+
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 16)
+    texts = ["short", "word " * 300, None, "end"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    write_tokens(docs.coalesce(1), str(tmp_path / "ids"), _definition("byte_bpe_50k.json"), end_id=0)
+    library = Tokenizer.from_str(_definition("byte_bpe_50k.json"))
+    want = {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    assert {r.id: r.ids for r in read_tokens(spark, str(tmp_path / "ids")).collect()} == want
