@@ -44,9 +44,10 @@ MATCH, EDIT = 2, 1
 #: Matching words that count in an item of any length.
 LONG_RUN = 50
 #: A character that is a word of its own, or a sign beyond ASCII that stands between words.
+#: Most characters fail the first, cheap test: they are ASCII or Latin letters.
 APART = (
-    r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-    r"|[^\x00-\x7F\p{L}\p{M}\p{N}]"
+    r"(?=[^\x00-\x7F\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])"
+    r"(?:([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[^\p{L}\p{M}\p{N}])"
 )
 
 Batches = Iterator[pa.RecordBatch]
