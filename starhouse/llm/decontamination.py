@@ -26,11 +26,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.words import PLAIN, hashed_words, mixed, shingles
+from starhouse.llm.words import PLAIN, hashed_words, mixed, shingles, utf8
 from starhouse.session import checkpoint_dir
 
 SIZE = 3
@@ -43,25 +44,31 @@ LENGTHENED = 2
 MATCH, EDIT = 2, 1
 #: Matching words that count in an item of any length.
 LONG_RUN = 50
-#: A character that is a word of its own, or a sign beyond ASCII that stands between words.
-#: Most characters fail the first, cheap test: they are ASCII or Latin letters.
-APART = (
-    r"(?=[^\x00-\x7F\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])"
-    r"(?:([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[^\p{L}\p{M}\p{N}])"
+#: A character that is a word of its own, or a sign beyond ASCII and Latin letters that stands between words.
+APART = regex.compile(
+    r"(?![\x00-\x7F\u00C0-\u024F])(?:([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[^\p{L}\p{M}\p{N}])"
 )
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _spaced(text: Column) -> Column:
-    """Lower-case text whose words have ASCII characters between them."""
-    low = F.lower(text)
-    return F.when(F.octet_length(low) == F.length(low), low).otherwise(F.regexp_replace(low, APART, " $1 "))
+def _spaced(column: pa.Array) -> pa.Array:
+    """The texts with ASCII characters between their words; most hold only ASCII and Latin letters and stay as they are."""
+    data, offsets = utf8(column)
+    # first bytes of the characters U+0080 to U+00BF and of those from U+0280 on; U+0240 to U+027F begin with 0xC9
+    others = np.flatnonzero((data == 0xC2) | (data > 0xC9))
+    rows = np.flatnonzero(np.diff(np.searchsorted(others, offsets)))
+    if not len(rows):
+        return column
+    texts = column.to_pylist()
+    for i in rows:
+        texts[i] = APART.sub(r" \1 ", texts[i])
+    return pa.array(texts, pa.large_string())
 
 
 def _trigrams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield the row, the words and the trigrams of each text with three words or more."""
-    for lo, hi, words, bounds in hashed_words(column, PLAIN):
+    for lo, hi, words, bounds in hashed_words(_spaced(column), PLAIN):
         grams, at = shingles(words, bounds, SIZE)
         for i in range(hi - lo):
             if bounds[i + 1] - bounds[i] >= SIZE:
@@ -199,9 +206,9 @@ def contaminated(
 ) -> DataFrame:
     """Return ``(id, item, score)`` for every document and item whose best passage reaches ``min_score`` or matches fifty words."""
     checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), _spaced(F.col(text_col)).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     doc_kind, item_kind = docs.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
-    known = items.select(F.col(item_col).alias("item"), _spaced(F.col(item_text_col)).alias("text")).where("item IS NOT NULL")
+    known = items.select(F.col(item_col).alias("item"), F.lower(item_text_col).alias("text")).where("item IS NOT NULL")
     schema, texts_of_items, common = f"item {item_kind}, words array<bigint>, grams array<bigint>", known, []
     while True:
         known = texts_of_items.mapInArrow(_item_rows(common), schema).checkpoint()
