@@ -29,16 +29,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def cluster_for_partitioned_write(df: DataFrame, by: Iterable[str], spread: int = 8) -> DataFrame:
+def cluster_for_partitioned_write(df: DataFrame, by: Iterable[str]) -> DataFrame:
     """Cluster rows by their partition value before a ``partitionBy`` write.
 
-    Each partition value goes to ``spread`` tasks picked by a hash of the
-    row, so a value holding a large share of the rows is written by several
-    tasks, and each folder still gets at most ``spread`` files.
+    Adaptive execution sizes the writing tasks by their bytes: a value with many rows is
+    split over as many tasks as it needs, and small values share one, so that each of their folders gets one file.
     """
-    cols = list(by)
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-    return df.withColumn("_spread", salt).repartition(*[F.col(c) for c in cols], F.col("_spread")).drop("_spread")
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in by])
 
 
 def write_table(

@@ -228,7 +228,7 @@ def test_bulk_load_is_positional_and_all_or_nothing(spark, scratch: Path):
     bad.write_text("a,b,c,d,e,f,g,h\nzwei,0000000002,2021-01-04 00:00:00,,,,,b@x\n", encoding="utf-8")
     root = str(scratch / "landing")
     assert bulk_load_csv(spark, str(good), ORDER_OVERVIEWS, root).count() == 1
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="MALFORMED"):
         bulk_load_csv(spark, str(bad), ORDER_OVERVIEWS, root)
     lacking = scratch / "lacking.csv"
     lacking.write_text("a,b,c,d,e,f,g,h\n1,,2021-01-04 00:00:00,,,,,b@x\n", encoding="utf-8")
