@@ -13,6 +13,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from starhouse import jobs
+from starhouse.functions import values as V
+from starhouse.plans.models import monthly_revenue_forecast
 from starhouse.sources.raw import read_table
 
 
@@ -174,3 +176,21 @@ def test_segments_and_forecast(spark, small):
     future = [r for r in fc if r.is_forecast]
     assert len(future) == 6 and all(r.forecast_revenue is not None for r in future)
     assert max((r.year, r.month) for r in fc if not r.is_forecast) < min((r.year, r.month) for r in future)
+
+
+def test_segments_differ(spark, small):
+    """Books lie closer to the mean price and offer rate of their segment than to those of all books."""
+    rows = jobs.book_segments(spark, small).toPandas()
+    for column in ("avg_ask", "offer_rate"):
+        within = (rows[column] - rows.groupby("segment")[column].transform("mean")).pow(2).sum()
+        assert within < 0.8 * (rows[column] - rows[column].mean()).pow(2).sum(), column
+
+
+def test_forecast_of_held_out_months(spark, medium):
+    """Six months that the model has not seen are forecast within a third of their revenue on average."""
+    lines, headers = (read_table(spark, medium, t) for t in ("ordered_books", "order_overview"))
+    actual = {(r.year, r.month): r.actual_revenue for r in monthly_revenue_forecast(lines, headers).collect() if not r.is_forecast}
+    known = headers.where(V.try_day_first_date("Erstellt_am") < F.lit("2022-07-01").cast("date"))
+    ahead = [r for r in monthly_revenue_forecast(lines, known).collect() if r.is_forecast]
+    errors = [abs(r.forecast_revenue / actual[r.year, r.month] - 1) for r in ahead]
+    assert len(errors) == 6 and sum(errors) / 6 < 1 / 3, errors
