@@ -24,6 +24,10 @@ from starhouse.functions import values as V
 from starhouse.schemas import TableSpec
 from starhouse.session import scratch_dir
 
+#: Long texts repeat from row to row, as each scrape of a book describes it again.  A dictionary of this
+#: many bytes holds them once a row group, which the default of 1 MB does not.
+COMPACT = {"compression": "zstd", "parquet.dictionary.page.size": 16 << 20}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -59,8 +63,9 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     built = scratch_dir(spark, name)
-    df.write.parquet(built)
-    return spark.read.parquet(write_table(spark.read.parquet(built), root, name))
+    df.write.options(**COMPACT).parquet(built)
+    spark.read.parquet(built).write.mode("overwrite").options(**COMPACT).parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, name))
 
 
 def insert_select(df: DataFrame, spec: TableSpec, root: str, delivery: str | None = None) -> str:

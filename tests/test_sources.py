@@ -17,7 +17,7 @@ from starhouse.schemas import ORDER_HEADER_COLUMNS
 from starhouse.sources.files import load_month, read_csv_table, write_csv_table
 from starhouse.sources.jdbc import read_db_table, write_db_table
 from starhouse.sources.raw import Inputs, read_table
-from starhouse.sources.tables import current_snapshot, read_published
+from starhouse.sources.tables import current_snapshot, read_published, replace_table
 
 # A made-up export with the awkward shapes real exports have.
 EXPORT = (
@@ -245,3 +245,11 @@ def test_map_columns_renames_in_order(spark):
     out = headers.select(*map_columns({"Auftragsnummer": "order_id", "Erstellt_am": "created"}))
     assert out.columns == ["order_id", "created"]
     assert out.first()["created"] == "03-01-2021"
+
+
+def test_staged_tables_hold_repeated_texts_once(spark, tmp_path):
+    texts = spark.range(600).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(80)), lambda i: F.sha2(F.concat("id", F.lit("-"), i), 256)), "").alias("text"))
+    rows = spark.range(8).crossJoin(texts).coalesce(1)
+    assert replace_table(rows, str(tmp_path), "texts").count() == 4800
+    # 3 MB of distinct texts, eight times each
+    assert sum(f.stat().st_size for f in (tmp_path / "texts").glob("*.parquet")) < 5e6
