@@ -47,7 +47,7 @@ def write_table(
 ) -> str:
     """Write ``df`` as Parquet at ``<root>/<name>`` and return the path."""
     path = table_path(root, name)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**COMPACT)
     parts = list(partition_by)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -64,8 +64,7 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     spark = df.sparkSession
     built = scratch_dir(spark, name)
     df.write.options(**COMPACT).parquet(built)
-    spark.read.parquet(built).write.mode("overwrite").options(**COMPACT).parquet(table_path(root, name))
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(write_table(spark.read.parquet(built), root, name))
 
 
 def insert_select(df: DataFrame, spec: TableSpec, root: str, delivery: str | None = None) -> str:
