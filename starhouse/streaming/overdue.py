@@ -1,13 +1,13 @@
 """Alerts for books that have not been scraped for a week, from the arriving scrape stream.
 
-The landing time is the clock.  The state of a book is its latest scrape and when that becomes overdue; an
-event-time timer raises the alert, even if the book never arrives again.  The alert of a scrape is due a week after
-it, or when it lands, if that is later.  It is raised unless a later scrape of the book lands until then, and once raised it stays.
+The landing time is the clock.  The alert of a scrape is due a week after it, or when it lands, if that is later.  It
+is raised unless a later scrape of the book lands until then, even if the book never arrives again, and once raised it stays.
 
-Before they meet in the state, tasks drop rows that cannot matter, so a book that is scraped all the
-time sends few rows.
+A table holds the latest scrape of every book.  Each batch follows all books at once from there: a window
+finds for each scrape the one that succeeded it.  Before they meet there, tasks drop rows that cannot matter, so a book that is
+scraped all the time sends few rows.
 
-Files must arrive in landing order, and rows that land in one millisecond together.
+Files must arrive in landing order, and rows that land at one time together.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import values as V
@@ -24,7 +24,8 @@ from starhouse.streaming.landing import run_available, scrape_stream, write_batc
 
 WEEK = 7 * 24 * 3600 * 1_000_000
 ALERTS = "book_ean string, last_scraped timestamp_ntz, alerted_at timestamp_ntz"
-STATE = "scraped long, due long, alerted boolean"
+#: What a batch leaves: the latest scrape of every book, and the scrapes that became overdue in it.
+FOLLOWED = "book string, scraped timestamp_ntz, landed timestamp_ntz, due timestamp_ntz, alerted boolean, latest boolean, raised boolean"
 
 
 def _due(scraped: int, landed: int) -> int:
@@ -63,35 +64,23 @@ def _micros(times: pd.Series) -> pd.Series:
 def _reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         if len(rows):
-            yield needed_rows(rows.assign(scraped=_micros(rows["scraped"]), landed=_micros(rows["landed"])))
-
-
-def _raise_alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Follow one book: raise what has become overdue, and set the timer for its latest scrape."""
-    scraped, due, alerted = state.get if state.exists else (None, None, True)
-    raised = []
-    if state.hasTimedOut:
-        raised.append((scraped, due))
-        alerted = True
-    else:
-        rows = pd.concat(batches).sort_values(["landed", "scraped"])
-        if key[0] is None:
-            return
-        for time, landed in zip(rows["scraped"].tolist(), rows["landed"].tolist(), strict=True):
-            if scraped is None or time > scraped:
-                if not alerted and due < landed:
-                    raised.append((scraped, due))
-                scraped, due, alerted = time, _due(time, landed), False
-        if not alerted and due <= landed:
-            raised.append((scraped, due))
-            alerted = True
-    state.update((scraped, due, alerted))
-    if not alerted:
-        state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs() + 1))
-    if raised:
-        times = pd.DataFrame(raised, columns=["last_scraped", "alerted_at"]).apply(pd.to_datetime, unit="us")
-        times.insert(0, "book_ean", key[0])
-        yield times
+            needed = needed_rows(rows.assign(scraped=_micros(rows["scraped"]), landed=_micros(rows["landed"])))
+            yield needed.assign(**{c: pd.to_datetime(needed[c], unit="us") for c in ("scraped", "landed")})
+
+
+def follow_books(rows: DataFrame, clock: Column) -> DataFrame:
+    """Raise what has become overdue until ``clock``, among rows (book, scraped, landed, alerted)."""
+    arrival = Window.partitionBy("book").orderBy("landed", "scraped")
+    known = F.max("scraped").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    news = rows.withColumn("known", known).where("known IS NULL OR scraped > known")
+    followed = news.select(
+        "book", "scraped", "landed", F.greatest(F.col("scraped") + F.expr("interval 168 hours"), "landed").alias("due"), "alerted", F.lead("landed").over(arrival).alias("next")
+    )
+    overdue = F.when(F.col("next").isNull(), F.col("due") <= clock).otherwise(F.col("due") < F.col("next"))
+    return followed.select(
+        "book", "scraped", "landed", "due", (F.col("alerted") | overdue).alias("alerted"),
+        F.col("next").isNull().alias("latest"), (~F.col("alerted") & overdue).alias("raised"),
+    ).where("latest OR raised")
 
 
 def overdue_scrape_alerts(
@@ -99,16 +88,26 @@ def overdue_scrape_alerts(
 ) -> DataFrame:
     """Process what has landed and return all alerts raised so far.
 
-    Each batch writes its alerts to its own folder of ``target``, so a batch repeated after a stop raises none twice.
+    Each batch writes its alerts to its own folder of ``target``, so a batch repeated after a stop raises none twice.  The
+    latest scrapes lie beside it in two folders that take turns: a batch reads the one and writes the other.
     """
-    rows = scrape_stream(spark, landing, files_per_batch).select(
-        V.normalized_ean("rebuy_ean").alias("book"),
-        V.timestamp_value("timestamp", "scraped_books.timestamp").alias("scraped"),
-        F.col("landed_at").alias("landed"),
-    )
-    needed = rows.mapInPandas(_reduced, "book string, scraped long, landed long")
-    # timers fire when the clock has passed them, so it runs a millisecond ahead
-    clocked = needed.withColumn("clock", F.timestamp_micros(F.col("landed") + 1000)).withWatermark("clock", "0 seconds")
-    alerts = clocked.groupBy("book").applyInPandasWithState(_raise_alerts, ALERTS, STATE, "append", "EventTimeTimeout")
-    run_available(alerts, lambda batch, batch_id: write_batch(batch, target, batch_id), checkpoint, max_batches)
+    turns = f"{target.rstrip('/')}_latest"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        clock = F.lit(str(batch.agg(F.max("landed_at")).first()[0])).cast("timestamp_ntz")
+        rows = batch.select(
+            V.normalized_ean("rebuy_ean").alias("book"),
+            V.timestamp_value("timestamp", "scraped_books.timestamp").alias("scraped"),
+            F.col("landed_at").alias("landed"),
+        )
+        needed = rows.mapInPandas(_reduced, "book string, scraped timestamp_ntz, landed timestamp_ntz").where("book IS NOT NULL")
+        before = read_or_empty(spark, f"{turns}/turn={(batch_id + 1) % 2}", FOLLOWED).where("latest")
+        every = needed.withColumn("alerted", F.lit(False)).unionByName(before.select("book", "scraped", "landed", "alerted"))
+        now = f"{turns}/turn={batch_id % 2}"
+        follow_books(every, clock).write.mode("overwrite").parquet(now)
+        raised = read_or_empty(spark, now, FOLLOWED).where("raised")
+        alerts = raised.select(F.col("book").alias("book_ean"), F.col("scraped").alias("last_scraped"), F.col("due").alias("alerted_at"))
+        write_batch(alerts, target, batch_id)
+
+    run_available(scrape_stream(spark, landing, files_per_batch), apply, checkpoint, max_batches)
     return read_or_empty(spark, target, ALERTS).select("book_ean", "last_scraped", "alerted_at")

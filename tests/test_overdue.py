@@ -7,11 +7,12 @@ import random
 from collections import defaultdict
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from compare import as_bag
 from starhouse.schemas import SCRAPE_COLUMNS
 from starhouse.streaming.landing import RAW_SCHEMA
-from starhouse.streaming.overdue import needed_rows, overdue_scrape_alerts
+from starhouse.streaming.overdue import follow_books, needed_rows, overdue_scrape_alerts
 
 WEEK = dt.timedelta(days=7)
 
@@ -70,3 +71,16 @@ def test_alerts_equal_the_definition_with_and_without_a_stop(spark, tmp_path):
     assert as_bag(run("whole", files=100).collect()) == want
     run("stopped", stop=2)
     assert as_bag(run("stopped").collect()) == want
+
+
+def test_all_books_are_followed_in_one_step(spark):
+    """Without a call of Python for each book, and from the scrapes that an earlier batch left."""
+    day = lambda n: dt.datetime(2021, 1, 1) + dt.timedelta(days=n)
+    rows = [("known", day(0), day(0), True), ("known", day(9), day(9), False), ("late", day(0), day(0), False), ("late", day(8), day(8), False)]
+    rows += [(f"book {i}", day(3), day(3), False) for i in range(2000)]
+    given = spark.createDataFrame(rows, "book string, scraped timestamp_ntz, landed timestamp_ntz, alerted boolean")
+    followed = follow_books(given, F.lit(str(day(10))).cast("timestamp_ntz"))
+    assert "Python" not in followed._jdf.queryExecution().toString()
+    raised = {(r.book, r.scraped, r.due) for r in followed.where("raised").collect()}
+    assert raised == {("late", day(0), day(7))} | {(f"book {i}", day(3), day(10)) for i in range(2000)}
+    assert followed.where("latest").count() == 2002
