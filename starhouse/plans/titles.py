@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.text import plain_title
 from starhouse.operators.similar import most_similar
+from starhouse.sources.tables import written
 
 #: Share of common words from which a scraped title is suggested.
 SIMILAR_FROM = 0.5
@@ -26,8 +27,8 @@ def suggest_title_matches(lines: DataFrame, scrapes: DataFrame) -> DataFrame:
 
     Titles without any similar one stay, with NULL.
     """
-    scraped = plain_titles(scrapes, "rebuy_title").select("title")
-    unmatched = plain_titles(lines, "Titel").join(scraped, "title", "left_anti")
+    scraped = written(plain_titles(scrapes, "rebuy_title").select("title"), "scraped-titles")
+    unmatched = written(plain_titles(lines, "Titel").join(scraped, "title", "left_anti"), "unmatched-titles")
     found = most_similar(unmatched, scraped, SIMILAR_FROM).withColumnRenamed("text", "title")
     return unmatched.join(found, "title", "left").select(
         "title", F.col("rows").alias("line_count"), F.col("match").alias("suggested_title"), "similarity"

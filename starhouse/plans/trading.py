@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starhouse.functions import values as V
 from starhouse.operators.sequences import first_from
 from starhouse.schemas import DEC
-from starhouse.session import scratch_dir
+from starhouse.sources.tables import written
 
 #: Time between purchase and sale.
 HELD_FOR = "interval 168 hours"
@@ -40,12 +40,6 @@ def _day(at: str) -> Column:
     return F.to_date(F.col(f"{at}.time"))
 
 
-def _written(df: DataFrame, purpose: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def price_places(scrapes: DataFrame) -> DataFrame:
     """(book, at, in_stock): the distinct observations of every book; in stock if any of its rows is."""
     rows = scrapes.select(
@@ -65,16 +59,16 @@ def reached(first: DataFrame, successors: DataFrame) -> DataFrame:
     while True:
         # found holds all places fewer steps away than ahead leaps
         leapt = found.join(ahead, [*KEYS, "at"]).select(*KEYS, F.col("next").alias("at"))
-        found, before = _written(found.unionByName(leapt), "trades"), found
+        found, before = written(found.unionByName(leapt), "trades"), found
         if found.count() == before.count():
             return found
         further = ahead.select(*KEYS, F.col("at").alias("next"), F.col("next").alias("next_but_one"))
-        ahead = _written(ahead.join(further, [*KEYS, "next"]).select(*KEYS, "at", F.col("next_but_one").alias("next")), "leaps")
+        ahead = written(ahead.join(further, [*KEYS, "next"]).select(*KEYS, "at", F.col("next_but_one").alias("next")), "leaps")
 
 
 def arbitrage_backtest(scrapes: DataFrame, thresholds: Sequence[str]) -> DataFrame:
     """One row per purchase and threshold, with its sale; the last three columns are NULL if it was never sold."""
-    places = _written(price_places(scrapes), "price-places")
+    places = written(price_places(scrapes), "price-places")
     wanted = F.array(*[F.lit(t).cast(DEC) for t in thresholds])
     margin = F.col("at.bid") - F.col("at.ask")
     chances = places.where("in_stock").select(F.explode(F.filter(wanted, lambda t: margin >= t)).alias("threshold"), "book", "at")
@@ -87,12 +81,12 @@ def arbitrage_backtest(scrapes: DataFrame, thresholds: Sequence[str]) -> DataFra
         F.lit(False).alias("no_bid"), nothing.alias("bid"), F.lit(0).alias("behind"),
     )
     offers = places.where("at.bid IS NOT NULL").select("book", "at")
-    sales = _written(first_from(bought.withColumn("at", earliest), offers, ["book"], _day, "sale").select("book", "purchase", "sale"), "sales")
+    sales = written(first_from(bought.withColumn("at", earliest), offers, ["book"], _day, "sale").select("book", "purchase", "sale"), "sales")
 
     after_sale = chances.withColumnRenamed("at", "purchase").join(sales.where("sale IS NOT NULL"), ["book", "purchase"])
     after_sale = after_sale.withColumn("at", _place(F.col("sale.time"), "sale.ask", "sale.bid", behind=1))
     followed = first_from(after_sale, chances, KEYS, _day, "next").select(*KEYS, F.col("purchase").alias("at"), "next")
-    trades = reached(chances.groupBy(*KEYS).agg(F.min("at").alias("at")), _written(followed, "successors"))
+    trades = reached(chances.groupBy(*KEYS).agg(F.min("at").alias("at")), written(followed, "successors"))
 
     rows = trades.withColumnRenamed("at", "purchase").join(sales, ["book", "purchase"], "left")
     return rows.select(

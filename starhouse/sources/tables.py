@@ -67,6 +67,13 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return spark.read.parquet(write_table(spark.read.parquet(built), root, name))
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` read back from a scratch folder, so that several steps can use it and it is computed once."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def insert_select(df: DataFrame, spec: TableSpec, root: str, delivery: str | None = None) -> str:
     """Append ``df`` to the table of ``spec`` under ``root``, selecting and casting
     its columns by name in spec order (a positional insert would silently

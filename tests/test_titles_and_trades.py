@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import as_bag
+from starhouse.operators.similar import most_similar
 from starhouse.plans.customers import pseudonymize_orders
 from starhouse.plans.titles import books_bought_together, suggest_title_matches
 from starhouse.plans.trading import arbitrage_backtest
@@ -134,3 +135,23 @@ def test_trades_equal_a_plain_replay(spark, seed):
     assert max(Counter(t[:2] for t in want).values()) > 8
     assert as_bag(arbitrage_backtest(scrapes, THRESHOLDS).collect()) == as_bag(want)
     assert arbitrage_backtest(scrapes.where(F.lit(False)), THRESHOLDS).count() == 0
+
+
+def test_sets_of_words_meet_only_if_they_share_as_many_as_they_must(spark):
+    """Thousands of texts share single words, but hardly any two of them share three."""
+    from starhouse.operators import similar
+
+    texts = [(f"a{i % 20} b{i // 20 % 20} c{i // 400} d{i} e{i} f{i}",) for i in range(2000)]
+    sets = spark.createDataFrame(texts, "text string").withColumn("words", similar.words_of("text"))
+    joined = similar._signatures(sets, 0.5)
+    pairs = joined.join(joined.select("signature", F.col("text").alias("other")), "signature").where("text != other")
+    assert pairs.count() == 0
+
+
+def test_short_and_long_titles_find_their_most_similar_one(spark):
+    rng = random.Random(5)
+    made = lambda: " ".join(dict.fromkeys(rng.choice("abcdefgh") for _ in range(rng.randint(1, 7))))
+    texts, candidates = ({made() for _ in range(150)} for _ in range(2))
+    found = most_similar(*[spark.createDataFrame([(t,) for t in sorted(x)], "text string") for x in (texts, candidates)], 0.5)
+    best = {t: _best(t, {c: set(c.split()) for c in candidates}) for t in texts}
+    assert {r.text: (r.match, r.similarity) for r in found.collect()} == {t: b for t, b in best.items() if b[0]}
