@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse import jobs
 from starhouse.functions import values as V
-from starhouse.plans.models import monthly_revenue_forecast
+from starhouse.plans.models import kinds_of_scrapes, monthly_revenue_forecast
 from starhouse.sources.raw import read_table
 
 
@@ -154,6 +154,13 @@ def test_offer_model_auc(spark, medium):
     assert scored.where(F.col("scraped_timestamp") < F.lit("2022-07-01").cast("timestamp_ntz")).count() == 0
 
 
+def test_offer_model_learns_from_one_row_per_kind_of_scrape(spark):
+    names = ("rebuy_condition", "rebuy_availability", "rebuy_language", "rebuy_product_form", "momox_demand_rating")
+    rows = [("a", *names, 1, day) for day in range(50)] + [("a", *names, 0, 1), ("b", *names, 1, 1)]
+    scrapes = spark.createDataFrame(rows, ["book", *[f"{c}_s" for c in names], "label", "day"])
+    assert {(r.book, r.label, r.scrapes) for r in kinds_of_scrapes(scrapes).collect()} == {("a", 1, 50.0), ("a", 0, 1.0), ("b", 1, 1.0)}
+
+
 def test_price_model_halves_the_mean_error(spark, medium):
     scored = jobs.momox_price_model(spark, medium)
     scrapes = read_table(spark, medium, "scraped_books").distinct()
