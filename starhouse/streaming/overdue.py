@@ -76,7 +76,7 @@ def follow_books(rows: DataFrame, clock: Column) -> DataFrame:
     followed = news.select(
         "book", "scraped", "landed", F.greatest(F.col("scraped") + F.expr("interval 168 hours"), "landed").alias("due"), "alerted", F.lead("landed").over(arrival).alias("next")
     )
-    overdue = F.when(F.col("next").isNull(), F.col("due") <= clock).otherwise(F.col("due") < F.col("next"))
+    overdue = F.when(F.col("next").isNull(), F.coalesce(F.col("due") <= clock, F.lit(False))).otherwise(F.col("due") < F.col("next"))
     return followed.select(
         "book", "scraped", "landed", "due", (F.col("alerted") | overdue).alias("alerted"),
         F.col("next").isNull().alias("latest"), (~F.col("alerted") & overdue).alias("raised"),
@@ -94,7 +94,9 @@ def overdue_scrape_alerts(
     turns = f"{target.rstrip('/')}_latest"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clock = F.lit(str(batch.agg(F.max("landed_at")).first()[0])).cast("timestamp_ntz")
+        # files without rows leave the clock as it is
+        last = batch.agg(F.max("landed_at")).first()[0]
+        clock = F.lit(last and str(last)).cast("timestamp_ntz")
         rows = batch.select(
             V.normalized_ean("rebuy_ean").alias("book"),
             V.timestamp_value("timestamp", "scraped_books.timestamp").alias("scraped"),

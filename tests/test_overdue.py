@@ -84,3 +84,9 @@ def test_all_books_are_followed_in_one_step(spark):
     raised = {(r.book, r.scraped, r.due) for r in followed.where("raised").collect()}
     assert raised == {("late", day(0), day(7))} | {(f"book {i}", day(3), day(10)) for i in range(2000)}
     assert followed.where("latest").count() == 2002
+
+
+def test_a_file_without_rows_raises_nothing(spark, tmp_path):
+    spark.createDataFrame([], RAW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    alerts = overdue_scrape_alerts(spark, str(tmp_path / "landing"), str(tmp_path / "alerts"), str(tmp_path / "ck"))
+    assert alerts.count() == 0
