@@ -12,78 +12,72 @@ without an id come first, and rows that repeat an id follow each other.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
 
 from starhouse.llm.coder import decode_blocks, encode_blocks
+from starhouse.llm.word_ids import encoder
 
-BLOCK_IDS = 8192
-#: Blocks that a task codes at once.
-TOGETHER = 400
+BLOCK_IDS = 1 << 20
+#: Bytes of text that a task encodes at once.
+CALL = 1 << 23
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _calls(batches: Batches) -> Batches:
+    """The rows in batches of about ``CALL`` bytes of text, or of one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64)
+        call = np.cumsum(sizes) // CALL
+        cuts = [0, *(np.flatnonzero(np.diff(call)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(lo, hi - lo) for lo, hi in itertools.pairwise(cuts) if hi > lo)
+
+
+def _documents(definition: str, end_id: int, batches: Batches) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """(part, doc_ids, lengths, ids) of whole documents with ``BLOCK_IDS`` ids or more together; the last may have fewer."""
+    keys, lengths, ids, size, part = [], [], [], 0, 0
+    for rows in _calls(batches):
+        part = rows.column(0)[0].as_py()
+        found, counts = encoder(definition).encode(rows.column(2))
+        found, counts = np.insert(found, np.cumsum(counts), end_id), counts + 1
+        ends, lo = np.cumsum(counts), 0
+        while lo < len(counts):
+            begin = ends[lo] - counts[lo]
+            hi = min(int(np.searchsorted(ends, begin + BLOCK_IDS - size)) + 1, len(counts))
+            keys.append(rows.column(1).slice(lo, hi - lo))
+            lengths.append(counts[lo:hi])
+            ids.append(found[begin : ends[hi - 1]])
+            size, lo = size + len(ids[-1]), hi
+            if size >= BLOCK_IDS:
+                yield part, pa.concat_arrays(keys), np.concatenate(lengths), np.concatenate(ids)
+                keys, lengths, ids, size = [], [], [], 0
+    if ids:
+        yield part, pa.concat_arrays(keys), np.concatenate(lengths), np.concatenate(ids)
+
+
+def _list(values: pa.Array) -> pa.Array:
+    """A column whose only row is the list of ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _writer(definition: str, end_id: int) -> Callable[[Batches], Batches]:
     """Map sorted (part, doc_id, text) to rows (part, block, doc_ids, lengths, data)."""
 
     def write(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        blocks, docs, ids, lengths, number, part = [], [], [], [], 0, 0
-
-        def coded() -> pa.RecordBatch:
-            nonlocal number
-            flat = [b for row in blocks for b in row]
-            stored = iter([x for lo in range(0, len(flat), TOGETHER) for x in encode_blocks(flat[lo : lo + TOGETHER])])
-            data = [[next(stored) for _ in row] for row in blocks]
-            columns = [
-                pa.array([part] * len(data), pa.int32()),
-                pa.array(range(number, number + len(data)), pa.int32()),
-                pa.array([d for d, _ in docs], pa.list_(id_type)),
-                pa.array([n for _, n in docs], pa.list_(pa.int64())),
-                pa.array(data, pa.list_(pa.binary())),
-            ]
-            number += len(data)
-            blocks.clear()
-            docs.clear()
-            return pa.RecordBatch.from_arrays(columns, ["part", "block", "doc_ids", "lengths", "data"])
-
-        def close() -> None:
-            row = np.concatenate(ids)
-            blocks.append(np.array_split(row, -(-len(row) // (2 * BLOCK_IDS))))
-            docs.append((list(keys), list(lengths)))
-            for x in (ids, keys, lengths):
-                x.clear()
-
-        keys: list = []
-        for batch in batches:
-            id_type = batch.schema.field(1).type
-            for lo in range(0, batch.num_rows, 200):
-                rows = batch.slice(lo, 200)
-                part = rows.column(0)[0].as_py()
-                texts = [text or "" for text in rows.column(2).to_pylist()]
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for key, found in zip(rows.column(1).to_pylist(), encoded, strict=True):
-                    ids.append(np.array([*found.ids, end_id], np.uint16))
-                    keys.append(key)
-                    lengths.append(len(ids[-1]))
-                    if sum(lengths) >= BLOCK_IDS:
-                        close()
-                    if sum(map(len, blocks)) >= TOGETHER:
-                        yield coded()
-        if ids:
-            close()
-        if blocks:
-            yield coded()
+        for number, (part, keys, lengths, ids) in enumerate(_documents(definition, end_id, batches)):
+            data = encode_blocks(np.array_split(ids, -(-len(ids) // (2 * BLOCK_IDS))))
+            place = [pa.array([part], pa.int32()), pa.array([number], pa.int32())]
+            held = [_list(x) for x in (keys, pa.array(lengths, pa.int64()), pa.array(data, pa.binary()))]
+            yield pa.RecordBatch.from_arrays(place + held, ["part", "block", "doc_ids", "lengths", "data"])
 
     return write
 
@@ -100,20 +94,11 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
 def _read(batches: Batches) -> Batches:
     """Map rows (start, doc_ids, lengths, data) to their documents: (id, start, ids)."""
     for batch in batches:
-        for lo in range(0, batch.num_rows, TOGETHER):
-            rows = batch.slice(lo, TOGETHER)
-            data = rows.column(3).to_pylist()
-            flat = [b for row in data for b in row]
-            blocks = iter([x for at in range(0, len(flat), TOGETHER) for x in decode_blocks(flat[at : at + TOGETHER])])
-            for i, stored in enumerate(data):
-                ids = np.concatenate([next(blocks) for _ in stored])
-                bounds = np.cumsum([0, *rows.column(2)[i].as_py()])
-                columns = [
-                    rows.column(1)[i].values,
-                    pa.array(bounds[:-1] + rows.column(0)[i].as_py()),
-                    pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "ids"])
+        for start, keys, lengths, data in zip(*batch.columns, strict=True):
+            ids = np.concatenate(decode_blocks(data.as_py()))
+            bounds = np.append(0, np.cumsum(lengths.values))
+            held = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([keys.values, pa.array(bounds[:-1] + start.as_py()), held], ["id", "start", "ids"])
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +112,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     first = spark.createDataFrame([(p["part"], o) for p, o in zip(parts, offsets, strict=False)], "part int, first long")
     at = F.sum("size").over(Window.partitionBy("part").orderBy("block")) - F.col("size") + F.col("first")
     starts = sizes.join(F.broadcast(first), "part").select("part", "block", at.alias("start"))
-    placed = blocks.join(starts, ["part", "block"]).select("start", "doc_ids", "lengths", "data")
+    # a start is sent for every million ids, which leaves the blocks where they are read
+    placed = blocks.join(F.broadcast(starts), ["part", "block"]).select("start", "doc_ids", "lengths", "data")
     return placed.mapInArrow(_read, f"id {kind}, start long, ids array<int>")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,6 +17,7 @@ from starhouse.llm.bpe import BpeTokenizer, encode_texts
 from starhouse.llm.chat import format_conversations, parse
 from starhouse.llm.coder import decode_blocks, encode_blocks
 from starhouse.llm.token_files import read_tokens, write_tokens
+from starhouse.llm.word_ids import WordEncoder
 
 
 def _definition(name):
@@ -43,6 +47,33 @@ def test_coder_round_trip_and_checksum():
         decode_blocks([stored[5][:40] + bytes([stored[5][40] ^ 1]) + stored[5][41:]])
 
 
+def test_stored_ids_take_little_time_and_room():
+    # made-up ids, each of which often follows the same one
+    rng = np.random.default_rng(2)
+    ids = np.where(rng.random(400_000) < 0.5, rng.zipf(1.2, 400_000) % 50_000, np.arange(400_000) % 3000)
+    began = time.process_time()
+    (stored,) = encode_blocks([ids])
+    (found,) = decode_blocks([stored])
+    assert (found == ids).all()
+    assert len(stored) < 2 * len(ids)
+    assert time.process_time() - began < 4e-6 * len(ids)
+
+
+@pytest.mark.parametrize("special", [False, True])
+def test_texts_cut_into_words_get_the_ids_of_whole_texts(special):
+    definition = json.loads(_definition("byte_bpe_50k.json"))
+    definition["added_tokens"][0]["lstrip"] = special  # then a blank can belong to the token behind it
+    library, ours = Tokenizer.from_str(json.dumps(definition)), WordEncoder(json.dumps(definition))
+    random.seed(3)
+    parts = [" "] * 8 + [*"aé1.'ßà漢😀\n\t\x1c\x85\xa0\u1680\u2003\u200b\u2028\u3000"] + ["<|endoftext|>", "it's", "'ll", "  ", "word"]
+    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(5000)] + [None, "", " "]
+    for some in (texts[:4000], texts[3000:], texts[-3:], [""], []):  # words seen before, new ones, and none
+        ids, sizes = ours.encode(pa.array(some, pa.string()))
+        want = [library.encode(text or "", add_special_tokens=False).ids for text in some]
+        assert sizes.tolist() == [len(x) for x in want]
+        assert ids.tolist() == [i for x in want for i in x]
+
+
 def test_token_files_keep_order_and_ids(spark, tmp_path):
     definition = _definition("byte_bpe_50k.json")
     texts = {7: "seven !", 3: None, 5: "", 9: "nine " * 3000}
