@@ -28,7 +28,7 @@ from starhouse.llm.word_ids import encoder
 
 BLOCK_IDS = 1 << 20
 #: Bytes of text that a task encodes at once.
-CALL = 1 << 23
+CALL = 1 << 21
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -78,6 +78,8 @@ def _writer(definition: str, end_id: int) -> Callable[[Batches], Batches]:
             place = [pa.array([part], pa.int32()), pa.array([number], pa.int32())]
             held = [_list(x) for x in (keys, pa.array(lengths, pa.int64()), pa.array(data, pa.binary()))]
             yield pa.RecordBatch.from_arrays(place + held, ["part", "block", "doc_ids", "lengths", "data"])
+        # the process waits for other tasks, and would keep this room
+        pa.default_memory_pool().release_unused()
 
     return write
 
@@ -99,6 +101,7 @@ def _read(batches: Batches) -> Batches:
             bounds = np.append(0, np.cumsum(lengths.values))
             held = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
             yield pa.RecordBatch.from_arrays([keys.values, pa.array(bounds[:-1] + start.as_py()), held], ["id", "start", "ids"])
+    pa.default_memory_pool().release_unused()
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -19,9 +19,11 @@ from tokenizers import Tokenizer
 BLANK = 0x20
 #: Bytes before the last one of a character outside ASCII that could be white space: U+0085, U+00A0, U+1680, U+2000 and so on.
 _DOUBTFUL = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A, 0xA0])
-#: Words remembered from one call to the next, and bytes of a text made of new words.
-REMEMBERED = 1 << 20
+#: Words remembered from one call to the next.
+REMEMBERED = 1 << 18
+#: Bytes of a text made of new words, and texts that the library gets at once.
 JOINED = 1 << 14
+TOGETHER = 4
 
 
 def separable(rules: dict) -> bool:
@@ -72,8 +74,11 @@ class WordEncoder:
             for token in rules["added_tokens"]:
                 self.lengths[token["id"]] = len(token["content"].encode())
 
-    def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = []
+        for lo in range(0, len(texts), TOGETHER):  # what the library returns takes far more room than the ids
+            found = self.tokenizer.encode_batch_fast(texts.slice(lo, TOGETHER).to_pylist(), add_special_tokens=False)
+            encoded += [np.array(e.ids, np.int32) for e in found]
         return np.concatenate([np.zeros(0, np.int32), *encoded]), np.fromiter(map(len, encoded), np.int64, len(encoded))
 
     def _new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +87,14 @@ class WordEncoder:
         begins = starts[:-1]
         apart = ~_cuts(data)[begins] | (np.diff(begins // JOINED, prepend=-1) > 0)
         texts = _strings(data, np.append(begins[apart], starts[-1]))
-        ids, _ = self._library(texts.to_pylist())
+        ids, _ = self._library(texts)
         return ids, np.searchsorted(np.cumsum(self.lengths[ids]), starts[1:]) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has.  A null text has none."""
         texts = pc.fill_null(texts, "")
         if not self.separable:
-            return self._library(texts.to_pylist())
+            return self._library(texts)
         data, bounds = _bytes(texts)
         cuts = _cuts(data)
         cuts[bounds] = True
@@ -112,8 +117,9 @@ class WordEncoder:
         sizes = np.diff(starts)[word]
         places = np.cumsum(np.append(0, sizes))
         # an id stands as far behind the first of its word here as among the ids of all words
-        found = ids[np.repeat(starts[word] - places[:-1], sizes) + np.arange(places[-1])]
-        return found, np.diff(places[np.searchsorted(begins, bounds)])
+        at = np.repeat(starts[word] - places[:-1], sizes)
+        at += np.arange(places[-1])
+        return ids[at], np.diff(places[np.searchsorted(begins, bounds)])
 
 
 @lru_cache(maxsize=1)
