@@ -49,6 +49,19 @@ def test_csv_write_read_round_trip(spark, data_dir, scratch: Path):
     assert as_bag(back.collect()) == as_bag(headers.collect())
 
 
+def test_scrape_export_holds_repeated_texts_briefly(spark, scratch: Path):
+    text = "".join(chr(97 + i * i % 23) for i in range(900))
+    rows = spark.range(400).select(
+        F.format_string("2021-01-0%d 10:00:00", F.col("id") % 2 + 1).alias("timestamp"), F.lit(text).alias("rebuy_description"),
+        F.when(F.col("id") % 3 > 0, "").alias("momox_price"),
+    )
+    back = export_and_read_scrapes(rows, str(scratch / "brief"))
+    assert as_bag(back.drop("scrape_date").collect()) == as_bag(rows.collect())
+    files = list((scratch / "brief").glob("scrape_date=*/*.csv*"))
+    assert {f.parent.name for f in files} == {"scrape_date=2021-01-01", "scrape_date=2021-01-02"}
+    assert sum(f.stat().st_size for f in files) < 400 * len(text) / 10
+
+
 def test_partitioned_export_is_lossless(spark, data_dir, scratch: Path):
     scrapes = read_table(spark, str(data_dir / "sf0.001"), "scraped_books")
     extra = spark.createDataFrame(golden.replace_scrape(0, rebuy_title=' Mit "Zitat", Komma\nund Zeile '),
