@@ -134,6 +134,8 @@ def test_trades_equal_a_plain_replay(spark, seed):
     want = _replay(rows)
     assert max(Counter(t[:2] for t in want).values()) > 8
     assert as_bag(arbitrage_backtest(scrapes, THRESHOLDS).collect()) == as_bag(want)
+    # the same with the frequent book too long for a row
+    assert as_bag(arbitrage_backtest(scrapes, THRESHOLDS, longest_row=400).collect()) == as_bag(want)
     assert arbitrage_backtest(scrapes.where(F.lit(False)), THRESHOLDS).count() == 0
 
 
